@@ -34,10 +34,6 @@ def group_daily_sums(snap: DataFrame, level: str | None, days: int) -> DataFrame
     return snap.groupBy(*keys).agg(*aggs)
 
 
-def daily_means(sums: DataFrame, days: int) -> list[Column]:
-    return [F.col(f"s_{lag}") / F.col("n_series") for lag in range(1, days + 1)]
-
-
 def _median(values: list[Column]) -> Column:
     k = len(values)
     srt = F.sort_array(F.array(*values))
@@ -55,60 +51,62 @@ def _std(values: list[Column], center: Column) -> Column:
     return F.sqrt(sum(sq[1:], sq[0]) / F.lit(float(len(values) - 1)))
 
 
-def window_stats(means: list[Column], n: int, chained: bool = False) -> tuple[Column, Column, Column]:
-    """Mean, median and sample deviation of the first ``n`` daily means.
+def window_stats(sums: DataFrame, keys: list[str], windows=(7, 14, 31),
+                 chained: bool = False) -> DataFrame:
+    """``mean_n``, ``median_n`` and ``std_n`` of the first n daily means, per group.
 
     With ``chained`` the median also covers the mean, and the deviation the
     mean and the median, as when each statistic is appended to the row
-    before the next is computed.
+    before the next is computed. Each stage is its own projection, so every
+    statistic refers to the previous ones as columns.
     """
-    vals = means[:n]
-    mean = _mean(vals)
-    med_in = vals + [mean] if chained else vals
-    median = _median(med_in)
-    std_in = vals + [mean, median] if chained else vals
-    std = _std(std_in, _mean(std_in))
-    return mean, median, std
+    days = max(windows)
+    m = [F.col(f"m_{lag}") for lag in range(1, days + 1)]
+    out = sums.select(*keys, "n_series", *[(F.col(f"s_{lag}") / F.col("n_series"))
+                                          .alias(f"m_{lag}") for lag in range(1, days + 1)])
+    out = out.select("*", *[_mean(m[:n]).alias(f"mean_{n}") for n in windows])
+    out = out.select("*", *[_median(m[:n] + ([F.col(f"mean_{n}")] if chained else []))
+                            .alias(f"median_{n}") for n in windows])
+    std_in = {n: m[:n] + ([F.col(f"mean_{n}"), F.col(f"median_{n}")] if chained else [])
+              for n in windows}
+    out = out.select("*", *[_mean(std_in[n]).alias(f"_center_{n}") for n in windows])
+    out = out.select("*", *[_std(std_in[n], F.col(f"_center_{n}")).alias(f"std_{n}")
+                            for n in windows])
+    return out
+
+
+def _keys(level: str | None) -> list[str]:
+    return ["item_nbr"] + ([level] if level else []) + ["cutoff"]
 
 
 def group_stats(snap: DataFrame, level: str | None, windows=(7, 14, 31),
                 chained: bool = False, prefix: str | None = None) -> DataFrame:
     """Wide statistics per (item[, level], cutoff): ``{prefix}_{stat}_{n}``."""
-    days = max(windows)
-    sums = group_daily_sums(snap, level, days)
-    means = daily_means(sums, days)
-    keys = ["item_nbr"] + ([level] if level else []) + ["cutoff"]
+    keys = _keys(level)
+    stats = window_stats(group_daily_sums(snap, level, max(windows)), keys, windows, chained)
     prefix = prefix if prefix is not None else (level or "item")
-    cols = []
-    for n in windows:
-        mean, median, std = window_stats(means, n, chained)
-        cols += [mean.alias(f"{prefix}_mean_{n}"), median.alias(f"{prefix}_median_{n}"),
-                 std.alias(f"{prefix}_std_{n}")]
-    return sums.select(*keys, "n_series", *cols)
+    cols = [F.col(f"{s}_{n}").alias(f"{prefix}_{s}_{n}") for n in windows
+            for s in ("mean", "median", "std")]
+    return stats.select(*keys, "n_series", *cols)
 
 
 def group_stats_long(snap: DataFrame, level: str | None, windows=(7, 14, 31),
                      chained: bool = False) -> DataFrame:
     """One row per group, cutoff and window: ``n, mean, median, std``."""
-    days = max(windows)
-    sums = group_daily_sums(snap, level, days)
-    means = daily_means(sums, days)
-    keys = ["item_nbr"] + ([level] if level else []) + ["cutoff"]
-    rows = []
-    for n in windows:
-        mean, median, std = window_stats(means, n, chained)
-        rows.append(F.struct(F.lit(n).alias("n"), mean.alias("mean"),
-                             median.alias("median"), std.alias("std")))
-    return sums.select(*keys, F.inline(F.array(*rows)))
+    keys = _keys(level)
+    stats = window_stats(group_daily_sums(snap, level, max(windows)), keys, windows, chained)
+    rows = [F.struct(F.lit(n).alias("n"), F.col(f"mean_{n}").alias("mean"),
+                     F.col(f"median_{n}").alias("median"), F.col(f"std_{n}").alias("std"))
+            for n in windows]
+    return stats.select(*keys, F.inline(F.array(*rows)))
 
 
 def group_daily_long(snap: DataFrame, level: str | None, days: int) -> DataFrame:
     """One row per group, cutoff and lag 1..days with ``n_series`` and ``mean_y``."""
+    keys = _keys(level)
     sums = group_daily_sums(snap, level, days)
-    means = daily_means(sums, days)
-    keys = ["item_nbr"] + ([level] if level else []) + ["cutoff"]
-    rows = [F.struct(F.lit(lag).alias("lag"), m.alias("mean_y")) for lag, m in
-            zip(range(1, days + 1), means)]
+    rows = [F.struct(F.lit(lag).alias("lag"), (F.col(f"s_{lag}") / F.col("n_series"))
+                     .alias("mean_y")) for lag in range(1, days + 1)]
     return (sums.select(*keys, "n_series", F.inline(F.array(*rows)))
             .withColumn("date", F.date_sub(F.col("cutoff"), F.col("lag"))))
 

@@ -17,6 +17,7 @@ def spark():
                .appName("panelcast-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.ansi.enabled", "true")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
