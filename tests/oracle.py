@@ -24,7 +24,7 @@ def normalize(df: pd.DataFrame, columns: list[str], places: int = 6) -> pd.DataF
     for c in columns:
         s = out[c]
         if s.dtype.kind == "f" or (s.dtype == object and s.map(lambda v: isinstance(v, float)).any()):
-            out[c] = pd.to_numeric(s).round(places).replace(-0.0, 0.0)
+            out[c] = pd.to_numeric(s).astype("float64").round(places).replace(-0.0, 0.0)
         elif s.dtype.kind in "iub":
             out[c] = s.astype("int64")
         else:
