@@ -75,7 +75,7 @@ FULL = Preset(
 MEDIUM = Preset(
     name="medium",
     history_start=date(2017, 1, 1),
-    cutoffs=_roles(weekly(date(2017, 6, 8), 6), VALIDATION_CUTOFF),
+    cutoffs=_roles(weekly(date(2017, 6, 8), 6), VALIDATION_CUTOFF, forecast=None),
     boosting=Boosting(max_depth=5, min_instances_per_node=200, step_size=0.1,
                       max_rounds=500, seeds=(0,), output_cap=10000.0),
     uses_plans=True, zero_inactive=False,
