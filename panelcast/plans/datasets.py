@@ -13,6 +13,7 @@ from panelcast.operators.windows import snapshot
 from panelcast.plans.calendar import FORECAST_END, HISTORY_END
 from panelcast.plans.encoding_jobs import attach_series_attributes
 from panelcast.plans.presets import Preset, deepest_lag, series_features
+from panelcast.session import materialize
 from panelcast.sources.tables import read_table
 
 KEYS = ["store_nbr", "item_nbr", "cutoff", "role"]
@@ -46,6 +47,9 @@ def feature_table(spark: SparkSession, tables_dir: str, preset: Preset) -> DataF
     if preset.group_stats:
         aggs = aggs + W.daily_values(31)
     snap = snapshot(panel, list(preset.cutoffs), aggs)
+    if preset.group_stats:
+        # Series rows feed both the table and two group aggregates: compute once.
+        snap = materialize(snap)
     if preset.group_stats or preset.attributes:
         stores = read_table(spark, tables_dir, "stores")
         snap = G.attach_store_levels(snap, stores)
