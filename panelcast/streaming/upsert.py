@@ -37,11 +37,18 @@ def _month(col: str = "date"):
     return F.date_format(F.col(col), "yyyy-MM")
 
 
+# Declared on every read, so the month folders are never type-inferred as dates.
+TARGET_SCHEMA = ("store_nbr int, item_nbr bigint, date date, id bigint, unit_sales double, "
+                 "onpromotion boolean, month string")
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TARGET_SCHEMA).parquet(path)
+
+
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """The current fact table (one row per key, every column as delivered)."""
-    schema = "store_nbr int, item_nbr bigint, date date, id bigint, unit_sales double, " \
-             "onpromotion boolean, month string"
-    return spark.read.schema(schema).parquet(target).select(*COLUMNS)
+    return _read(spark, target).select(*COLUMNS)
 
 
 def merge_batch(batch: DataFrame, epoch_id: int, target: str, staging: str) -> None:
@@ -58,13 +65,13 @@ def merge_batch(batch: DataFrame, epoch_id: int, target: str, staging: str) -> N
         if not months:
             return
         merged = latest
-        if _exists(spark, f"{target}/_SUCCESS"):
-            current = (spark.read.parquet(target).where(F.col("month").isin(months))
+        if _exists(spark, target):
+            current = (_read(spark, target).where(F.col("month").isin(months))
                        .select(*COLUMNS, "month"))
             merged = latest_per_key(current.unionByName(latest), ["store_nbr", "item_nbr", "date"])
         (merged.select(*COLUMNS, _month().alias("month"))
          .write.mode("overwrite").partitionBy("month").parquet(stage))
-    staged = spark.read.parquet(stage)
+    staged = _read(spark, stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(target))
 
