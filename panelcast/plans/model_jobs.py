@@ -44,17 +44,16 @@ def fitted(spark: SparkSession, tables_dir: str, preset: Preset,
            seeds=(0,)) -> list[HorizonFit]:
     """Fitted horizon models of the given seeds (reused across jobs of one application)."""
     table = prepared_table(spark, tables_dir, preset)
-    out = []
-    for seed in seeds:
-        key = (spark.sparkContext.applicationId, tables_dir, preset.name, seed)
+    app = spark.sparkContext.applicationId
+    with _LOCK:
+        missing = [s for s in seeds if (app, tables_dir, preset.name, s) not in _FITS]
+    if missing:
+        fits = fit_horizons(table, preset.boosting, seeds=missing, keep_train_curve=True)
         with _LOCK:
-            have = _FITS.get(key)
-        if have is None:
-            have = fit_horizons(table, preset.boosting, seeds=[seed], keep_train_curve=True)
-            with _LOCK:
-                _FITS[key] = have
-        out += have
-    return out
+            for s in missing:
+                _FITS[(app, tables_dir, preset.name, s)] = [f for f in fits if f.seed == s]
+    with _LOCK:
+        return [f for s in seeds for f in _FITS[(app, tables_dir, preset.name, s)]]
 
 
 def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
