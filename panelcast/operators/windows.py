@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.clean import SERIES_KEYS
@@ -39,21 +39,39 @@ class Cutoff:
     role: str
 
 
+def _cutoff_table(cutoffs: list[Cutoff]) -> Column:
+    return F.array(*[F.struct(F.lit(c.date).alias("cutoff"), F.lit(c.role).alias("role"))
+                     for c in cutoffs])
+
+
 def attach_cutoffs(panel: DataFrame, cutoffs: list[Cutoff]) -> DataFrame:
     """Repeat every panel row once per cutoff and add its lag in days."""
-    table = F.array(*[F.struct(F.lit(c.date).alias("cutoff"), F.lit(c.role).alias("role"))
-                      for c in cutoffs])
-    return (panel.select("*", F.inline(table))
+    return (panel.select("*", F.inline(_cutoff_table(cutoffs)))
             .withColumn("lag", F.datediff(F.col("cutoff"), F.col("date"))))
 
 
-def snapshot(panel: DataFrame, cutoffs: list[Cutoff], features: list[Column]) -> DataFrame:
+def snapshot(panel: DataFrame, cutoffs: list[Cutoff], features: list[Column],
+             lags: tuple[int, int] | None = None) -> DataFrame:
     """One row per series and cutoff, with every aggregate in ``features``.
 
     A series exists at every cutoff once it has a history row (``hist``),
     even if it is silent in all of that cutoff's windows.
+
+    ``lags`` (lowest, deepest), when the features read no lag outside it,
+    drops the repeated rows no window reads before they reach the aggregate.
+    The earliest history row of each series is kept at every cutoff as a
+    marker, so every series stays present; its lag lies outside all windows
+    when it would have been dropped, so it adds to no feature. The marker
+    window is partitioned by series, which the panel's item partitioning
+    already satisfies: a sort within partitions, no shuffle.
     """
-    x = attach_cutoffs(panel, cutoffs)
+    if lags is None:
+        x = attach_cutoffs(panel, cutoffs)
+    else:
+        first = F.row_number().over(
+            Window.partitionBy(*SERIES_KEYS).orderBy(F.col("hist").desc(), "date")) == 1
+        x = attach_cutoffs(panel.withColumn("_mark", first & F.col("hist")), cutoffs)
+        x = x.where(F.col("lag").between(*lags) | F.col("_mark")).drop("_mark")
     return (x.groupBy(*SERIES_KEYS, "cutoff", "role")
             .agg(F.max("hist").alias("_hist"), *features)
             .where("_hist").drop("_hist"))

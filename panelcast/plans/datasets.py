@@ -46,7 +46,9 @@ def feature_table(spark: SparkSession, tables_dir: str, preset: Preset) -> DataF
     aggs = aggs + W.horizon_labels(HISTORY_END, preset.boosting.horizons)
     if preset.group_stats:
         aggs = aggs + W.daily_values(31)
-    snap = snapshot(panel, list(preset.cutoffs), aggs)
+    horizons = preset.boosting.horizons
+    snap = snapshot(panel, list(preset.cutoffs), aggs,
+                    lags=(-(horizons - 1), max(deepest_lag(preset), 31 if preset.group_stats else 0)))
     if preset.group_stats:
         # Series rows feed both the table and two group aggregates: compute once.
         snap = materialize(snap)
