@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.clean import latest_per_key, repeated_sales_keys
 from panelcast.operators.encoding import dense_codes
-from panelcast.session import work_path
+from panelcast.session import materialize, work_path
 from panelcast.sources.tables import read_table
 
 SIDE_TABLES = ["products", "stores", "store_transactions", "oil_prices", "holidays"]
@@ -43,7 +43,9 @@ def compact_sales(sales: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, D
     coded = latest.join(dictionary.withColumnRenamed("code", "item_code"), "item_nbr", "left")
     reason = (F.when(F.col("item_code").isNull(), F.lit("unlisted_item"))
               .when(F.col("unit_sales").isNull(), F.lit("null_unit_sales")))
-    coded = coded.withColumn("reason", reason)
+    # Both outputs read the deduplicated rows: checkpoint them so the fact table
+    # is shuffled once, not once per output.
+    coded = materialize(coded.withColumn("reason", reason))
     quarantine = coded.where(F.col("reason").isNotNull())
     good = coded.where(F.col("reason").isNull()).select(
         "id", "date", F.col("store_nbr").cast("smallint").alias("store_nbr"),
