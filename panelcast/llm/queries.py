@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.chat import canonical_turns, format_chats, read_loss, read_turns
 from panelcast.llm.decontaminate import find_leaks
+from panelcast.llm.embeddings import near_vectors
 from panelcast.llm.language import fit_languages, identify_languages
+from panelcast.llm.language_model import score_texts
 from panelcast.llm.mixing import mix_sources, repetition_rates
 from panelcast.llm.sharding import assign_shards
 from panelcast.llm.simhash import near_duplicates
@@ -60,3 +63,38 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (assign_shards(docs, F.col("key"), F.col("doc_id"), SHARDS)
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding; one vector of each group is kept."""
+    return near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format all conversations, and digest what is read back from the result.
+
+    ``turns_sha256`` covers the roles and texts of all turns, ``loss_sha256`` the text that
+    a model would be trained to write.
+    """
+    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
+    turns = (canonical_turns(conversations.select("conv_id", "turn", record.alias("record")))
+             .select("conv_id", "turn", F.inline("turns")))
+    chats = format_chats(turns, "conv_id", ["turn"])
+    read = chats.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"),
+                        read_turns(F.col("formatted")).alias("turns"),
+                        read_loss(F.col("formatted"), F.col("loss_spans")).alias("loss"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"), "formatted_chars")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    docs = table(spark, tables_dir, "documents")
+    scored = score_texts(docs.select(F.col("doc_id").alias("id"), "text", (~held_out).alias("train")))
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens",
+                         "n_known", "train_tokens", "base_score", "score")
