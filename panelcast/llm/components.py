@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +57,37 @@ def _fingerprint(stars: DataFrame) -> tuple:
     return tuple(stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("large", "small"))).first())
 
 
+def meeting_blocks(rows: DataFrame, key: str, identity: str, most: int) -> DataFrame:
+    """Copies of ``rows`` in which every two rows of one ``key`` share a ``block``.
+
+    Keys with a single row are left out. A key of more than ``most`` rows is cut into parts,
+    and every two parts form a block, so a block has about ``2 * most`` rows at the most and
+    no pair is lost.
+    """
+    shared = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                         .select(key, F.ceil(F.col("n") / most).cast("int").alias("parts")))
+    own = F.pmod(F.xxhash64(identity), F.col("parts")).cast("int")
+    return (rows.join(shared, key).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("block", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")))
+            .drop("parts", "own", "other"))
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that no value of their first column is torn apart."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        keys = table.column(0).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if last:
+            yield table.slice(0, last)
+        rest = table.slice(last)
+    if rest is not None and rest.num_rows:
+        yield rest
+
+
 def block_labels(linked: np.ndarray) -> np.ndarray:
     """Per row of a square boolean link matrix, the first row of its component."""
     n = len(linked)

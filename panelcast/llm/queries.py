@@ -11,6 +11,7 @@ from panelcast.llm.embeddings import near_vectors
 from panelcast.llm.language import fit_languages, identify_languages
 from panelcast.llm.language_model import score_texts
 from panelcast.llm.mixing import mix_sources, repetition_rates
+from panelcast.llm.passages import repeated_passages
 from panelcast.llm.sharding import assign_shards
 from panelcast.llm.simhash import near_duplicates
 
@@ -98,3 +99,8 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_texts(docs.select(F.col("doc_id").alias("id"), "text", (~held_out).alias("train")))
     return scored.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens",
                          "n_known", "train_tokens", "base_score", "score")
+
+
+def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents share, and which of them to remove."""
+    return repeated_passages(table(spark, tables_dir, "documents"))

@@ -11,7 +11,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.components import block_labels, connected_components
+from panelcast.llm.components import (block_labels, connected_components, meeting_blocks,
+                                       whole_blocks)
 from panelcast.session import materialize
 
 ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -162,33 +163,16 @@ def near_links(nodes: DataFrame, radius: int = 4, parts: int = 6) -> DataFrame:
     keyed = nodes.select("node", "fingerprint",
                          F.explode(_keys(F.col("fingerprint"), radius, parts)).alias("key"))
     keyed = keyed.select("node", "fingerprint", F.xxhash64("key.choice", "key.bits").alias("key"))
-    shared = materialize(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-                         .where("n > 1")
-                         .select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
-    meets = (keyed.join(shared, "key").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-                     .alias("key"), "fingerprint", "node"))
+    meets = meeting_blocks(keyed, "key", "fingerprint", BLOCK_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((3, 0), dtype=np.int64)
-        for batch in batches:
-            rows = np.hstack([rest, np.stack([c.to_numpy() for c in batch.columns])])
-            last = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0
-            rest = rows[:, last:]
-            if last:
-                yield _links_batch(rows[:, :last], radius)
-        if rest.shape[1]:
-            yield _links_batch(rest, radius)
-
-    return (meets.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(run, "a long, b long"))
-
+        for table in whole_blocks(batches):
+            groups, prints, nodes = (c.to_numpy() for c in table.columns)
+            a, b = _bucket_links(groups, prints.view(np.uint64), nodes, radius)
+            yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
 
-def _links_batch(rows: np.ndarray, radius: int) -> pa.RecordBatch:
-    a, b = _bucket_links(rows[0], rows[1].view(np.uint64), rows[2], radius)
-    return pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+    return (meets.select("block", "fingerprint", "node").repartition("block")
+            .sortWithinPartitions("block").mapInArrow(run, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
