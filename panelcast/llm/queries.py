@@ -12,6 +12,7 @@ from panelcast.llm.language import fit_languages, identify_languages
 from panelcast.llm.language_model import score_texts
 from panelcast.llm.mixing import mix_sources, repetition_rates
 from panelcast.llm.passages import repeated_passages
+from panelcast.llm.secrets import find_secrets, train_filter
 from panelcast.llm.sharding import assign_shards
 from panelcast.llm.simhash import near_duplicates
 
@@ -104,3 +105,9 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that documents share, and which of them to remove."""
     return repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def document_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Secrets and dismissed candidates of all documents, by a forest trained on ``findings``."""
+    model, habits = train_filter(findings)
+    return find_secrets(docs, model, habits).withColumnRenamed("id", "doc_id")
