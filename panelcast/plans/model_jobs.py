@@ -1,59 +1,36 @@
 """Training, scoring, backtest and forecast jobs of the presets.
 
-A prepared (assembled, checkpointed) feature table and the fitted models of
-a preset are kept for the life of the Spark application, so jobs that share
-a set-up (the validation scores, the early-stopping report and the learning
-curve of the main preset) train it once.
+Each job builds its feature table and trains its models from the files as they are. To use
+one training several times, call :func:`prepared_table` and :func:`fit_horizons` and pass the
+fitted models to the report functions.
 """
 
 from __future__ import annotations
 
-import threading
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.boosting import HorizonFit, assemble, ensemble, fit_horizons, predict_long
 from panelcast.operators.clean import repeated_sales_keys
-from panelcast.operators.metrics import error_by_horizon, weighted_error_by_horizon
+from panelcast.operators.metrics import error_by_horizon, forecast_errors
 from panelcast.operators.output import to_units
 from panelcast.plans.datasets import feature_columns, feature_table, with_weight
 from panelcast.plans.output_jobs import deliver_forecast
 from panelcast.plans.panel_jobs import active_item_ids
 from panelcast.plans.presets import FULL, HOLDOUT, MEDIUM, STARTER, Preset
-from panelcast.session import work_path
+from panelcast.session import materialize, work_path
 from panelcast.sources.tables import read_table
 
-_LOCK = threading.Lock()
-_TABLES: dict = {}
-_FITS: dict = {}
-
-
 def prepared_table(spark: SparkSession, tables_dir: str, preset: Preset) -> DataFrame:
-    """The preset's feature table with weights and a feature vector, built once."""
-    key = (spark.sparkContext.applicationId, tables_dir, preset.name)
-    with _LOCK:
-        if key not in _TABLES:
-            ft = with_weight(feature_table(spark, tables_dir, preset),
-                             read_table(spark, tables_dir, "products"))
-            _TABLES[key] = assemble(ft, feature_columns(preset))
-        return _TABLES[key]
-
-
-def fitted(spark: SparkSession, tables_dir: str, preset: Preset,
-           seeds=(0,)) -> list[HorizonFit]:
-    """Fitted horizon models of the given seeds (reused across jobs of one application)."""
-    table = prepared_table(spark, tables_dir, preset)
-    app = spark.sparkContext.applicationId
-    with _LOCK:
-        missing = [s for s in seeds if (app, tables_dir, preset.name, s) not in _FITS]
-    if missing:
-        fits = fit_horizons(table, preset.boosting, seeds=missing, keep_train_curve=True)
-        with _LOCK:
-            for s in missing:
-                _FITS[(app, tables_dir, preset.name, s)] = [f for f in fits if f.seed == s]
-    with _LOCK:
-        return [f for s in seeds for f in _FITS[(app, tables_dir, preset.name, s)]]
+    """The preset's feature table with weights and a feature vector.
+
+    It has as many parts as ``spark.default.parallelism`` says, by default one for each core.
+    """
+    table = with_weight(feature_table(spark, tables_dir, preset),
+                        read_table(spark, tables_dir, "products"))
+    return assemble(table, feature_columns(preset), spark.sparkContext.defaultParallelism)
 
 
 def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -61,46 +38,56 @@ def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema=schema)
 
 
+def stopping_report(spark: SparkSession, fits: list[HorizonFit]) -> DataFrame:
+    rows = [(f.h, f.rounds_run, f.best_round, f.best_rmse) for f in fits]
+    return _rows(spark, rows, "h int, rounds_run int, best_round int, best_rmse double")
+
+
+def curve_report(spark: SparkSession, fits: list[HorizonFit]) -> DataFrame:
+    rows = [(f.h, r + 1, math.sqrt(f.train_mse[r]), math.sqrt(f.valid_mse[r]))
+            for f in fits for r in range(f.rounds_run)]
+    return _rows(spark, rows, "h int, round int, train_rmse double, valid_rmse double")
+
+
+def importance_report(spark: SparkSession, fits: list[HorizonFit], names: list[str]) -> DataFrame:
+    rows = []
+    for fit in fits:
+        order = sorted(range(len(names)), key=lambda k: (-fit.importances[k], k))
+        rows += [(fit.h, names[k], float(fit.importances[k]), r + 1) for r, k in enumerate(order)]
+    return _rows(spark, rows, "h int, feature string, importance double, rank int")
+
+
+def ensemble_report(table: DataFrame, fits: list[HorizonFit]) -> DataFrame:
+    """Errors of each seed and of the seed average (``seed`` null) on the validation cutoff."""
+    long = predict_long(table, fits, ["validation"])
+    average = ensemble(long).withColumn("seed", F.lit(None).cast("int"))
+    errors = forecast_errors(long.unionByName(average.select(*long.columns)), ["seed"])
+    return errors.select(F.col("seed").cast("int"), F.col("h").cast("int"), "rmse", "weighted_rmse")
+
+
 def train_horizon_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation-cutoff predictions of the main preset's 16 horizon models (seed 0)."""
     table = prepared_table(spark, tables_dir, FULL)
-    long = predict_long(table, fitted(spark, tables_dir, FULL), ["validation"])
+    long = predict_long(table, fit_horizons(table, FULL.boosting, seeds=[0]), ["validation"])
     return long.select("store_nbr", "item_nbr", "h", "label", "pred")
 
 
 def early_stopping_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best boosting round, rounds run and best weighted validation RMSE per horizon."""
-    fits = fitted(spark, tables_dir, FULL)
-    rows = [(f.h, f.rounds_run, f.best_round, f.best_rmse) for f in fits]
-    return _rows(spark, rows, "h int, rounds_run int, best_round int, best_rmse double")
+    table = prepared_table(spark, tables_dir, FULL)
+    return stopping_report(spark, fit_horizons(table, FULL.boosting, seeds=[0]))
 
 
 def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted training and validation RMSE after every round of each horizon model."""
-    import math
-    fits = fitted(spark, tables_dir, FULL)
-    rows = [(f.h, r + 1, math.sqrt(f.train_mse[r]), math.sqrt(f.valid_mse[r]))
-            for f in fits for r in range(f.rounds_run)]
-    return _rows(spark, rows, "h int, round int, train_rmse double, valid_rmse double")
-
-
-def _seed_errors(long: DataFrame) -> DataFrame:
-    plain = error_by_horizon(long, ["seed"]).select("seed", "h", "rmse")
-    weighted = weighted_error_by_horizon(long, ["seed"]).select("seed", "h", "weighted_rmse")
-    return plain.join(weighted, [plain["seed"].eqNullSafe(weighted["seed"]),
-                                 plain["h"].eqNullSafe(weighted["h"])]) \
-        .select(plain["seed"], plain["h"], "rmse", "weighted_rmse")
+    table = prepared_table(spark, tables_dir, FULL)
+    return curve_report(spark, fit_horizons(table, FULL.boosting, seeds=[0], keep_train_curve=True))
 
 
 def seed_ensemble_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE and weighted RMSE of each seed and of the seed average, per horizon and pooled."""
     table = prepared_table(spark, tables_dir, FULL)
-    long = predict_long(table, fitted(spark, tables_dir, FULL, FULL.boosting.seeds),
-                        ["validation"])
-    avg = ensemble(long).withColumn("seed", F.lit(None).cast("int"))
-    both = long.unionByName(avg.select(*long.columns))
-    return _seed_errors(both).select(F.col("seed").cast("int"), F.col("h").cast("int"),
-                                     "rmse", "weighted_rmse")
+    return ensemble_report(table, fit_horizons(table, FULL.boosting))
 
 
 def _forecast(spark: SparkSession, tables_dir: str, preset: Preset, name: str) -> DataFrame:
@@ -109,13 +96,11 @@ def _forecast(spark: SparkSession, tables_dir: str, preset: Preset, name: str) -
     sales = read_table(spark, tables_dir, "sales_history")
     repeated_sales_keys(sales).write.parquet(f"{root}/repeated_keys")
     table = prepared_table(spark, tables_dir, preset)
-    fits = fitted(spark, tables_dir, preset, preset.boosting.seeds)
-    valid = ensemble(predict_long(table, fits, ["validation"]))
-    metrics = error_by_horizon(valid).join(weighted_error_by_horizon(valid), "h", "full")
-    metrics.write.parquet(f"{root}/validation_metrics")
-    preds = ensemble(predict_long(table, fits, ["forecast"]))
-    rows = to_units(preds.withColumnRenamed("pred", "log_pred"), preset.boosting.output_cap) \
-        .withColumn("date", F.date_add("cutoff", F.col("h")))
+    fits = fit_horizons(table, preset.boosting)
+    scored = materialize(ensemble(predict_long(table, fits, ["validation", "forecast"])))
+    forecast_errors(scored.where("role = 'validation'")).write.parquet(f"{root}/validation_metrics")
+    rows = to_units(scored.where("role = 'forecast'").withColumnRenamed("pred", "log_pred"),
+                    preset.boosting.output_cap).withColumn("date", F.date_add("cutoff", F.col("h")))
     requests = read_table(spark, tables_dir, "forecast_requests")
     active = active_item_ids(sales) if preset.zero_inactive else None
     return deliver_forecast(requests, rows, active, f"{root}/forecast")
@@ -134,26 +119,21 @@ def forecast_starter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backtest_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation (early stopping) and unseen holdout RMSE of the 13-feature preset."""
     table = prepared_table(spark, tables_dir, HOLDOUT)
-    long = predict_long(table, fitted(spark, tables_dir, HOLDOUT), ["validation", "holdout"])
+    long = predict_long(table, fit_horizons(table, HOLDOUT.boosting), ["validation", "holdout"])
     return error_by_horizon(long, ["role"]).select("role", "h", "n_rows", "rmse")
 
 
 def medium_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE of the 166-feature preset per horizon and pooled."""
     table = prepared_table(spark, tables_dir, MEDIUM)
-    long = predict_long(table, fitted(spark, tables_dir, MEDIUM), ["validation"])
+    long = predict_long(table, fit_horizons(table, MEDIUM.boosting), ["validation"])
     return error_by_horizon(long).select("h", "n_rows", "rmse")
 
 
 def feature_importance_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each medium-preset feature's share of split gain and its rank, per horizon."""
-    names = feature_columns(MEDIUM)
-    rows = []
-    for fit in fitted(spark, tables_dir, MEDIUM):
-        order = sorted(range(len(names)), key=lambda k: (-fit.importances[k], k))
-        rank = {k: r + 1 for r, k in enumerate(order)}
-        rows += [(fit.h, names[k], float(fit.importances[k]), rank[k]) for k in range(len(names))]
-    return _rows(spark, rows, "h int, feature string, importance double, rank int")
+    table = prepared_table(spark, tables_dir, MEDIUM)
+    return importance_report(spark, fit_horizons(table, MEDIUM.boosting), feature_columns(MEDIUM))
 
 
 def training_table_full(spark: SparkSession, tables_dir: str) -> DataFrame:
