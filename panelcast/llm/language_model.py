@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from panelcast.session import work_path
 
 END = b"\n"  # the token after the last word; no word can hold a line end
-BLOCK_TOKENS = 4_000_000  # tokens of the documents that are encoded together
+BLOCK_TOKENS = 2_500_000  # tokens of the documents that are encoded together
+PART_TOKENS = 500_000  # tokens of a block whose n-grams are counted at a time
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCK = ("block long, ids binary, lengths binary, train binary, tokens binary, words binary, "
          "counts binary")
@@ -58,17 +59,28 @@ def _block_row(rows: list[tuple]) -> pa.RecordBatch:
         with pa.ipc.new_stream(out, ids.schema) as writer:
             writer.write_batch(ids)
         packed = out.getvalue().to_pybytes()
-    data = [[block["block"]], [packed]] + [[block[k].tobytes()] for k in
+    data = [[block["block"]], [packed]] + [[_pack(block[k])] for k in
                                            ("lengths", "train", "tokens", "words", "counts")]
     return pa.record_batch([pa.array(data[0], pa.int64())] + [pa.array(d, pa.binary())
                                                               for d in data[1:]],
                            names=[c.split()[0] for c in BLOCK.split(", ")])
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, after their size: blocks are written and shuffled several times."""
+    data = values.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes, dtype) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), dtype)
+
+
 def _read(row: dict) -> dict:
     kinds = {"lengths": np.int32, "train": bool, "tokens": np.int32, "words": np.uint64,
              "counts": np.int64}
-    out = {k: np.frombuffer(row[k], dtype) for k, dtype in kinds.items()}
+    out = {k: _unpack(row[k], dtype) for k, dtype in kinds.items()}
     return out | {"ids": pa.ipc.open_stream(row["ids"]).read_all().column(0)}
 
 
@@ -81,8 +93,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(len(batch)):
-            words = np.frombuffer(batch.column(1)[k].as_py(), np.int64)
-            counts = np.frombuffer(batch.column(2)[k].as_py(), np.int64)
+            words = _unpack(batch.column(1)[k].as_py(), np.int64)
+            counts = _unpack(batch.column(2)[k].as_py(), np.int64)
             for start in range(0, len(words), 100_000):
                 part = slice(start, start + 100_000)
                 n = len(words[part])
@@ -92,16 +104,22 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["word", "block", "place", "n"])
 
 
-def _with_totals(block: pa.Table, totals: pa.Table) -> pa.Table:
+def _with_totals(least: int):
     """Put the corpus count of every word in place of the block's own.
 
     The first place of a word in the corpus is marked by the sign, so that different words
-    can be counted later.
+    can be counted later. Words too rare for an n-gram lose their hash, which nothing asks
+    for again.
     """
-    counts = np.zeros(totals.num_rows, dtype=np.int64)
-    counts[totals.column("place").to_numpy()] = totals.column("total").to_numpy()
-    at = block.schema.get_field_index("counts")
-    return block.set_column(at, "counts", pa.array([counts.tobytes()], pa.binary()))
+    def run(block: pa.Table, totals: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        counts = np.zeros(totals.num_rows, dtype=np.int64)
+        counts[totals.column("place").to_numpy()] = totals.column("total").to_numpy()
+        words = np.where(np.abs(counts) >= least, _unpack(row["words"], np.uint64), np.uint64(0))
+        row |= {"counts": _pack(counts), "words": _pack(words)}
+        return pa.Table.from_pylist([row], block.schema)
+
+    return run
 
 
 @dataclass
@@ -191,23 +209,31 @@ def build_automaton(levels: list[dict[str, np.ndarray]], total: int, different:
 
 def _gram_rows(kept: list[np.ndarray]):
     """Count the n-grams whose two shorter parts are both frequent, in training texts."""
+    def count(words: np.ndarray, good: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
+        grams = words
+        for shorter in kept[1:]:
+            grams, good = _longer(grams, good, words, doc)
+            good[good] = _among(grams[good], shorter)
+        longer, fine = _longer(grams, good, words, doc)
+        at = np.flatnonzero(fine)
+        found, where, n = np.unique(longer[at], return_index=True, return_counts=True)
+        at = at[where]
+        last = words[len(words) - len(longer):][at]
+        return pa.record_batch([pa.array(x.view(np.int64)) for x in
+                                (found, grams[at], grams[at + 1], last)] + [pa.array(n)],
+                               names=["gram", "context", "suffix", "word", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            words = block["words"][block["tokens"]]
-            doc = np.repeat(np.arange(len(block["lengths"])), block["lengths"])
-            use = np.repeat(block["train"], block["lengths"])
-            grams, good = words, _among(block["words"], kept[0])[block["tokens"]] & use
-            for shorter in kept[1:]:
-                grams, good = _longer(grams, good, words, doc)
-                good[good] = _among(grams[good], shorter)
-            longer, fine = _longer(grams, good, words, doc)
-            at = np.flatnonzero(fine)
-            found, where, n = np.unique(longer[at], return_index=True, return_counts=True)
-            at = at[where]
-            last = words[len(words) - len(longer):][at]
-            yield pa.record_batch([pa.array(x.view(np.int64)) for x in
-                                   (found, grams[at], grams[at + 1], last)] + [pa.array(n)],
-                                  names=["gram", "context", "suffix", "word", "n"])
+            frequent, ends = _among(block["words"], kept[0]), np.cumsum(block["lengths"])
+            part = (ends - 1) // PART_TOKENS
+            for docs in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(part)) + 1):
+                lengths = block["lengths"][docs]
+                tokens = block["tokens"][ends[docs[0]] - lengths[0]:ends[docs[-1]]]
+                if len(tokens) > len(kept) + 1:
+                    use = np.repeat(block["train"][docs], lengths)
+                    yield count(block["words"][tokens], frequent[tokens] & use,
+                                np.repeat(docs, lengths))
 
     return run
 
@@ -245,29 +271,36 @@ def score_texts(docs: DataFrame, order: int = 3, share: float = 1e-5,
     coded, counted = work_path(spark, "tokens"), work_path(spark, "counted-tokens")
     rows = docs.select(F.col("id").cast("long"), F.col("text").cast("binary"),
                        F.coalesce("train", F.lit(False)))
-    rows.mapInArrow(_encode, BLOCK).write.option("compression", "zstd").parquet(coded)
+    rows.mapInArrow(_encode, BLOCK).write.parquet(coded)
     blocks = spark.read.parquet(coded)
     word = Window.partitionBy("word")
     places = blocks.select("block", "words", "counts").mapInArrow(
         lambda batches: _word_rows(b.select(["block", "words", "counts"]) for b in batches),
         "word long, block long, place int, n long")
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [int(_unpack(a.as_py(), np.int32)[_unpack(b.as_py(), bool)].sum())
+                    for a, b in zip(*batch.columns)]
+            yield pa.record_batch([pa.array(sums, pa.int64())], names=["tokens"])
+
+    tokens = blocks.select("lengths", "train").mapInArrow(used, "tokens long").agg(
+        F.sum("tokens")).first()[0] or 0
+    least = max(2, int(np.ceil(share * tokens)))
     total = F.sum("n").over(word)
     first = F.row_number().over(word.orderBy("block", "place")) == 1
     totals = places.select("block", "place", F.when(first, -total).otherwise(total).alias("total"))
-    (blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_with_totals, BLOCK)
-     .write.option("compression", "zstd").parquet(counted))
+    (blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_with_totals(least), BLOCK)
+     .write.parquet(counted))
     blocks = spark.read.parquet(counted)
 
-    def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in _blocks(batches):
-            used = int(b["lengths"][b["train"]].sum())
-            yield pa.record_batch([pa.array([used]), pa.array([int((b["counts"] < 0).sum())])],
-                                  names=["tokens", "words"])
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = [int((_unpack(x.as_py(), np.int64) < 0).sum()) for x in batch.column(0)]
+            yield pa.record_batch([pa.array(marks, pa.int64())], names=["words"])
 
-    sums = blocks.mapInArrow(summary, "tokens long, words long").agg(
-        F.sum("tokens"), F.sum("words")).first()
-    tokens, different = sums[0] or 0, sums[1] or 0
-    least = max(2, int(np.ceil(share * tokens)))
+    different = blocks.select("counts").mapInArrow(marked, "words long").agg(
+        F.sum("words")).first()[0] or 0
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _blocks(batches):
