@@ -14,10 +14,14 @@ from panelcast.llm.components import (block_labels, connected_components, meetin
                                       whole_blocks)
 from panelcast.session import materialize, work_path
 
-PARAGRAPH = 25  # words of a paragraph; also the starts from which one is chosen
+PARAGRAPH = 18  # words of a paragraph
+STARTS = 33  # starts in a row of which at least one is chosen
 SHINGLE = 5
 SHINGLES = PARAGRAPH - SHINGLE + 1
-BANDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
+# One band of one row: a paragraph collides if the lowest of its shingles is shared, which has
+# the probability of the Jaccard similarity. A passage holds several paragraphs, so that few
+# similar passages are missed; more bands would shuffle as many more rows.
+BAND = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 BLOCK_ROWS = 512
 
@@ -42,17 +46,27 @@ def shingles(text: bytes | None, known: WordHashes) -> np.ndarray:
     return (out ^ (out >> np.uint64(29))) * MIX
 
 
+def sliding(better, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest of every ``width`` values in a row, by doubling."""
+    size = 1
+    while 2 * size <= width:
+        values, size = better(values[:-size], values[size:]), 2 * size
+    rest = width - size
+    return better(values[:len(values) - rest], values[rest:]) if rest else values
+
+
 def paragraph_starts(runs: np.ndarray) -> np.ndarray:
-    """Where paragraphs begin: at the lowest hash among every ``PARAGRAPH`` starts in a row.
+    """Where paragraphs begin: at the lowest hash among every ``STARTS`` starts in a row.
 
     The choice depends on the words alone, not on line breaks or on what stands before. So
-    two documents that share 49 words or more choose a common paragraph in them.
+    two documents that share 50 words or more choose a common paragraph in them.
     """
     starts = len(runs) - SHINGLES + 1
     if starts < 1:
         return np.zeros(0, dtype=np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(runs[:starts], min(PARAGRAPH, starts))
-    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    width = min(STARTS, starts)
+    lowest = np.pad(sliding(np.minimum, runs[:starts], width), width - 1)
+    return np.flatnonzero(sliding(np.maximum, lowest, width) == runs[:starts])
 
 
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,14 +81,12 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 content = np.zeros(len(at), dtype=np.uint64)
                 for k in range(SHINGLES):
                     content = (content ^ (content >> np.uint64(31))) * MIX + inside[:, k]
-                bands = [((inside * band) ^ ((inside * band) >> np.uint64(32))).min(axis=1) + band
-                         for band in BANDS]
-                found.append((np.full(len(at), doc), at, content, *bands))
+                found.append((np.full(len(at), doc), at, content, (inside * BAND).min(axis=1)))
         if found:
             columns = [np.concatenate(c) for c in zip(*found)]
             yield pa.record_batch([pa.array(c.astype(np.int64) if c.dtype != np.uint64
                                             else c.view(np.int64)) for c in columns],
-                                  names=["doc", "start", "content", "band_0", "band_1"])
+                                  names=["doc", "start", "content", "band"])
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,10 +131,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       similarity: float = 0.8) -> DataFrame:
     """``(doc_id, n_repeated, n_removed, passages)`` for documents that share a passage.
 
-    Passages are paragraphs of 25 words that occur in two documents or more, alike or with
+    Passages are paragraphs of 18 words that occur in two documents or more, alike or with
     a Jaccard similarity of ``similarity`` between their five-word shingles. Each has its
     first word's number, its group, and whether it is to be removed: all of a group but
-    the one in the document with the smallest id. Any 49 words in common are found, since
+    the one in the document with the smallest id. Any 50 words in common are found, since
     equal words choose equal paragraphs.
 
     Null and short texts have no paragraphs. What repeats within one document only is left
@@ -131,17 +143,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
     path = work_path(docs.sparkSession, "paragraphs")
-    docs.mapInArrow(_paragraphs, "doc long, start long, content long, band_0 long, band_1 long") \
+    docs.mapInArrow(_paragraphs, "doc long, start long, content long, band long") \
         .write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
-    groups = connected_components(_near_contents(docs, found, similarity))
-
     place = F.struct("doc", "start")
-    contents = found.groupBy("content").agg(F.min(place).alias("first"), F.max("doc").alias("last"))
-    named = (contents.join(groups, contents["content"] == groups["node"], "left")
-             .where("first.doc <> last or component is not null")
-             .select("content", "first", "last", F.coalesce("component", "content").alias("passage")))
-    named = materialize(named)
+    path = work_path(docs.sparkSession, "paragraph-contents")
+    (found.groupBy("content").agg(F.min(place).alias("first"), F.max("doc").alias("last"),
+                                  F.min("band").alias("band"))
+     .write.parquet(path))
+    contents = docs.sparkSession.read.parquet(path)
+    collide = materialize(contents.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+                          .where("n > 1").select("band"))
+    rivals = materialize(contents.join(collide, "band"))
+    groups = connected_components(_near_contents(docs, rivals, similarity))
+    alike = (rivals.join(groups, rivals["content"] == groups["node"])
+             .select("content", "first", "last", "component"))
+    alone = (contents.where("first.doc <> last")
+             .select("content", "first", "last", F.lit(None).cast("long").alias("component")))
+    named = materialize(
+        alike.unionByName(alone).groupBy("content")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+             F.coalesce(F.max("component"), F.col("content")).alias("passage")))
     across = (named.groupBy("passage").agg(F.min("first").alias("kept"), F.max("last").alias("last"))
               .where("kept.doc <> last").drop("last"))
     repeated = materialize(named.select("content", "passage").join(across, "passage"))
@@ -154,20 +176,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     "passages"))
 
 
-def _near_contents(docs: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
-    """Links between different contents that collide in a band and are similar."""
-    banded = found.select("doc", "start", "content", F.explode(F.array("band_0", "band_1")).alias("band"))
-    collide = materialize(banded.groupBy("band").agg(F.min("content").alias("low"),
-                                                     F.max("content").alias("high"))
-                          .where("low <> high").select("band"))
-    rows = materialize(banded.join(collide, "band").groupBy("band", "content")
-                       .agg(F.min(F.struct("doc", "start")).alias("place")))
-    wanted = (rows.groupBy("content").agg(F.min("place").alias("place"))
-              .groupBy("place.doc").agg(F.collect_list(
-                  F.struct("content", F.col("place.start").alias("start"))).alias("wanted")))
-    inside = (docs.join(wanted, "doc").select("text", "wanted")
-              .mapInArrow(_contents, "content long, inside binary").dropDuplicates(["content"]))
-    blocks = meeting_blocks(rows.select("band", "content"), "band", "content", BLOCK_ROWS)
-    return (blocks.select("block", "content").join(materialize(inside), "content")
+def _near_contents(docs: DataFrame, rivals: DataFrame, similarity: float) -> DataFrame:
+    """Links between different contents that share their band and are similar."""
+    wanted = (rivals.groupBy("first.doc").agg(F.collect_list(
+        F.struct("content", F.col("first.start").alias("start"))).alias("wanted")))
+    inside = materialize(docs.join(wanted, "doc").select("text", "wanted")
+                         .mapInArrow(_contents, "content long, inside binary")
+                         .dropDuplicates(["content"]))
+    blocks = meeting_blocks(rivals.select("band", "content"), "band", "content", BLOCK_ROWS)
+    return (blocks.select("block", "content").join(inside, "content")
             .select("block", "content", "inside").repartition("block")
             .sortWithinPartitions("block").mapInArrow(_similar(similarity), "a long, b long"))
