@@ -72,6 +72,13 @@ FORECAST = T.StructType([
     T.StructField("unit_sales", T.DoubleType()),
 ])
 
+SALES_FILES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_nbr", T.LongType()),
+    T.StructField("line_nbr", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "sales_history": SALES,
     "forecast_requests": REQUESTS,
@@ -81,6 +88,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "oil_prices": OIL,
     "holidays": HOLIDAYS,
     "wifi_scans": WIFI_SCANS,
+    "sales_files": SALES_FILES,
 }
 
 
