@@ -12,6 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.dims import bounded_broadcast
+from panelcast.session import work_path
+
 SERIES_KEYS = ["store_nbr", "item_nbr"]
 DAY_KEYS = ["store_nbr", "item_nbr", "date"]
 
@@ -48,20 +51,19 @@ def in_range(df: DataFrame, start: date | None, end: date | None, col: str = "da
 def repeated_sales_keys(sales: DataFrame) -> DataFrame:
     """Keys delivered under two or more distinct ids, with counts for inspection.
 
-    Distinct ids are counted after collapsing copies per (key, id), so the
-    per-key work is bounded by the number of distinct deliveries.
+    One aggregate finds the keys whose smallest and largest id differ. They are written, so
+    that Spark knows their size, and only their rows are counted in detail.
     """
-    per_id = (sales.groupBy(*DAY_KEYS, "id")
-              .agg(F.count(F.lit(1)).alias("_n"),
-                   F.collect_set("unit_sales").alias("_values")))
-    return (per_id.groupBy(*DAY_KEYS)
-            .agg(F.sum("_n").alias("n_rows"),
-                 F.count(F.lit(1)).alias("n_ids"),
-                 F.min("id").alias("first_id"),
-                 F.max("id").alias("last_id"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("_values")))).cast("long")
-                 .alias("n_values"))
-            .where(F.col("n_ids") >= 2))
+    path = work_path(sales.sparkSession, "repeated_keys")
+    (sales.groupBy(*DAY_KEYS).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+     .where("first_id <> last_id").write.parquet(path))
+    repeated = sales.sparkSession.read.parquet(path)
+    return (sales.join(repeated, DAY_KEYS).groupBy(*DAY_KEYS)
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.countDistinct("id").alias("n_ids"),
+                 F.min("first_id").alias("first_id"),
+                 F.max("last_id").alias("last_id"),
+                 F.countDistinct("unit_sales").alias("n_values")))
 
 
 def request_problems(requests: DataFrame, stores: DataFrame,
@@ -75,7 +77,7 @@ def request_problems(requests: DataFrame, stores: DataFrame,
            .where(F.col("_n") > 1).select(*DAY_KEYS, F.lit(True).alias("_dup")))
     known = stores.select("store_nbr", F.lit(True).alias("_known")).dropDuplicates(["store_nbr"])
     checked = (requests.join(dup, DAY_KEYS, "left")
-               .join(F.broadcast(known), "store_nbr", "left"))
+               .join(bounded_broadcast(known), "store_nbr", "left"))
     problem = (F.when(F.col("_dup"), F.lit("repeated_key"))
                .when(F.col("_known").isNull(), F.lit("unknown_store"))
                .when(~F.col("date").between(F.lit(period_start), F.lit(period_end)),

@@ -15,7 +15,8 @@ from panelcast.operators.dims import bounded_broadcast
 from panelcast.session import materialize
 
 
-def dense_codes(values: DataFrame, col: str, code_col: str = "code") -> DataFrame:
+def dense_codes(values: DataFrame, col: str, code_col: str = "code",
+                code_type: str = "int") -> DataFrame:
     """``(col, code)`` for every distinct non-null value of ``col``, code = ascending rank."""
     vocab = values.select(col).where(F.col(col).isNotNull()).distinct()
     tagged = materialize(vocab.orderBy(col).select(
@@ -30,7 +31,7 @@ def dense_codes(values: DataFrame, col: str, code_col: str = "code") -> DataFram
     # One offset row per partition of the vocabulary: bounded by the partition count.
     return (tagged.join(F.broadcast(offsets), "_pid")
             .select(col, (F.col("_offset") + F.col("_mid") - F.col("_first"))
-                    .cast("int").alias(code_col)))
+                    .cast(code_type).alias(code_col)))
 
 
 def encode(df: DataFrame, col: str, dictionary: DataFrame, code_col: str | None = None,

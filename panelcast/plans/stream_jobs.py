@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-import glob as _glob
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.session import work_path
-from panelcast.sources.tables import table_path
-from panelcast.streaming.upsert import run_upsert
-
-
-def delivery_glob(tables_dir: str) -> str:
-    """A glob matching the sales deliveries of a folder (file streams take folders or globs)."""
-    path = table_path(tables_dir, "sales_history")
-    return f"{_glob.escape(path[:-1])}[{path[-1]}]"
-
-
-def sales_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream ``sales_history`` into a keyed fact table and return the table."""
-    root = work_path(spark, "sales_upsert")
-    return run_upsert(spark, delivery_glob(tables_dir), f"{root}/table", f"{root}/checkpoint")
+from panelcast.sources.tables import read_table
+from panelcast.streaming.upsert import exists, read_target, run_upsert
+
+
+def sales_stream_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                        deliveries: int = 4) -> DataFrame:
+    """Stream ``sales_history`` into a keyed fact table and return the table.
+
+    The rows arrive in ``deliveries`` ranges of ascending id. ``folder`` keeps the deliveries,
+    the fact table and the stream's progress: a job that was stopped goes on from there when
+    it is called with the same folder. Without one, every call starts anew.
+    """
+    root = (folder or work_path(spark, "sales_upsert")).rstrip("/")
+    sales = read_table(spark, tables_dir, "sales_history")
+    low, high = (x or 0 for x in sales.agg(F.min("id"), F.max("id")).first())
+    width = (high - low) // deliveries + 1
+    for first in range(low, high + 1, width):
+        wanted = F.col("id").between(first, first + width - 1)
+        if first == low:
+            wanted = wanted | F.col("id").isNull()
+        path = f"{root}/deliveries/ids-{first}-{first + width - 1}"
+        if not exists(spark, f"{path}/_SUCCESS"):
+            # Rows left by a stopped write may come twice, which the upsert allows.
+            sales.where(wanted).write.mode("append").parquet(path)
+        run_upsert(spark, f"{root}/deliveries/*", f"{root}/table", f"{root}/checkpoint")
+    return read_target(spark, f"{root}/table")

@@ -11,7 +11,8 @@ only in the months a batch touches:
 
 A restart replays the unfinished epoch: if its staging folder is complete it
 is re-applied as is, so a crash between the two steps loses nothing. The
-streaming checkpoint records which epochs are done.
+streaming checkpoint records which epochs are done; a run removes what it
+staged for an epoch once the next epoch starts.
 """
 
 from __future__ import annotations
@@ -26,10 +27,13 @@ from panelcast.sources.tables import SALES
 COLUMNS = ["store_nbr", "item_nbr", "date", "id", "unit_sales", "onpromotion"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
     return fs.exists(p)
 
 
@@ -47,33 +51,44 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The current fact table (one row per key, every column as delivered)."""
-    return _read(spark, target).select(*COLUMNS)
+    """The current fact table (one row per key, every column as delivered).
+
+    It is empty before the first delivery that holds a row.
+    """
+    rows = _read(spark, target) if exists(spark, target) else spark.createDataFrame([], TARGET_SCHEMA)
+    return rows.select(*COLUMNS)
+
 
+def merge_batch(batch: DataFrame, epoch_id: int, target: str, staging: str) -> str | None:
+    """Merge one micro-batch into ``target`` (see the module docstring).
 
-def merge_batch(batch: DataFrame, epoch_id: int, target: str, staging: str) -> None:
-    """Merge one micro-batch into ``target`` (see the module docstring)."""
+    Returns the staging folder if this call wrote it.
+    """
     spark = batch.sparkSession
     stage = f"{staging}/epoch={epoch_id}"
-    if not _exists(spark, f"{stage}/_SUCCESS"):
+    staged_before = exists(spark, f"{stage}/_SUCCESS")
+    if not staged_before:
         latest = latest_per_key(batch.select("id", "store_nbr", "item_nbr", "date",
                                              "unit_sales", "onpromotion"))
-        latest = latest.withColumn("month", _month())
+        latest = latest.withColumn("month", _month()).persist()
         # The touched months are few (bounded by the calendar), so they are
         # brought back as literals for partition pruning of the target.
         months = [r[0] for r in latest.select("month").distinct().collect()]
         if not months:
-            return
+            latest.unpersist()
+            return None
         merged = latest
-        if _exists(spark, target):
+        if exists(spark, target):
             current = (_read(spark, target).where(F.col("month").isin(months))
                        .select(*COLUMNS, "month"))
             merged = latest_per_key(current.unionByName(latest), ["store_nbr", "item_nbr", "date"])
         (merged.select(*COLUMNS, _month().alias("month"))
          .write.mode("overwrite").partitionBy("month").parquet(stage))
+        latest.unpersist()
     staged = _read(spark, stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(target))
+    return None if staged_before else stage
 
 
 def start_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -85,8 +100,18 @@ def start_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     staging = f"{checkpoint.rstrip('/')}/staging"
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, epoch: merge_batch(df, epoch, target, staging))
+    staged: list[str] = []
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        # An epoch starts only after its predecessor is recorded as done.
+        while staged:
+            fs, path = _file_system(spark, staged.pop())
+            fs.delete(path, True)
+        stage = merge_batch(batch, epoch, target, staging)
+        if stage:
+            staged.append(stage)
+
+    writer = (stream.writeStream.foreachBatch(merge)
               .option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

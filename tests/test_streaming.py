@@ -4,7 +4,10 @@ import os
 import tempfile
 from datetime import date
 
+import pytest
+
 from panelcast.operators.clean import latest_per_key
+from panelcast.plans import stream_jobs
 from panelcast.sources.tables import SALES
 from panelcast.streaming.upsert import merge_batch, read_target, run_upsert
 
@@ -51,3 +54,31 @@ def test_replayed_epoch_changes_nothing(spark):
     before = _rows(read_target(spark, target))
     merge_batch(second, 1, target, staging)
     assert _rows(read_target(spark, target)) == before
+
+
+def test_stopped_job_goes_on_from_its_folder(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="upsert-job-")
+    sales = spark.createDataFrame([r for b in BATCHES for r in b], SALES)
+    sales.write.parquet(f"{root}/sales_history.parquet")
+    runs = []
+
+    def stop_at_third(*args):
+        runs.append(args)
+        if len(runs) == 3:
+            raise KeyboardInterrupt
+        return run_upsert(*args)
+
+    monkeypatch.setattr(stream_jobs, "run_upsert", stop_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        stream_jobs.sales_stream_upsert(spark, root, f"{root}/job", deliveries=3)
+    part = read_target(spark, f"{root}/job/table")
+    assert {r.id for r in part.collect()} == {1, 2, 3}
+    out = stream_jobs.sales_stream_upsert(spark, root, f"{root}/job", deliveries=3)
+    assert _rows(out) == _rows(latest_per_key(sales).select(*out.columns))
+    assert len([x for x in os.listdir(f"{root}/job/checkpoint/staging") if x[0] != "."]) <= 3
+
+
+def test_job_without_sales_gives_an_empty_table(spark):
+    root = tempfile.mkdtemp(prefix="upsert-empty-")
+    spark.createDataFrame([], SALES).write.parquet(f"{root}/sales_history.parquet")
+    assert stream_jobs.sales_stream_upsert(spark, root).count() == 0
