@@ -69,6 +69,14 @@ def paragraph_starts(runs: np.ndarray) -> np.ndarray:
     return np.flatnonzero(sliding(np.maximum, lowest, width) == runs[:starts])
 
 
+def contents_of(inside: np.ndarray) -> np.ndarray:
+    """One hash per paragraph, from its shingles in order."""
+    out = np.zeros(len(inside), dtype=np.uint64)
+    for k in range(SHINGLES):
+        out = (out ^ (out >> np.uint64(31))) * MIX + inside[:, k]
+    return out
+
+
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = WordHashes()
     for batch in batches:
@@ -78,10 +86,8 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = paragraph_starts(runs)
             if len(at):
                 inside = runs[at[:, None] + np.arange(SHINGLES)]
-                content = np.zeros(len(at), dtype=np.uint64)
-                for k in range(SHINGLES):
-                    content = (content ^ (content >> np.uint64(31))) * MIX + inside[:, k]
-                found.append((np.full(len(at), doc), at, content, (inside * BAND).min(axis=1)))
+                found.append((np.full(len(at), doc), at, contents_of(inside),
+                              (inside * BAND).min(axis=1)))
         if found:
             columns = [np.concatenate(c) for c in zip(*found)]
             yield pa.record_batch([pa.array(c.astype(np.int64) if c.dtype != np.uint64
@@ -90,15 +96,24 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of chosen paragraphs."""
+    """The shingles of chosen paragraphs.
+
+    Rows that repeat an id may have another text, which does not hold the paragraph.
+    """
     known = WordHashes()
     for batch in batches:
         contents, inside = [], []
         for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             runs = shingles(text, known)
-            for place in wanted:
-                contents.append(place["content"])
-                inside.append(runs[place["start"]:place["start"] + SHINGLES].tobytes())
+            wanted = [w for w in wanted if w["start"] + SHINGLES <= len(runs)]
+            if wanted:
+                starts = np.array([w["start"] for w in wanted])
+                found = runs[starts[:, None] + np.arange(SHINGLES)]
+                hashes = contents_of(found).view(np.int64).tolist()
+                for place, content, row in zip(wanted, hashes, found):
+                    if content == place["content"]:
+                        contents.append(content)
+                        inside.append(row.tobytes())
         yield pa.record_batch([pa.array(contents, pa.int64()), pa.array(inside, pa.binary())],
                               names=["content", "inside"])
 
@@ -180,9 +195,8 @@ def _near_contents(docs: DataFrame, rivals: DataFrame, similarity: float) -> Dat
     """Links between different contents that share their band and are similar."""
     wanted = (rivals.groupBy("first.doc").agg(F.collect_list(
         F.struct("content", F.col("first.start").alias("start"))).alias("wanted")))
-    inside = materialize(docs.join(wanted, "doc").select("text", "wanted")
-                         .mapInArrow(_contents, "content long, inside binary")
-                         .dropDuplicates(["content"]))
+    inside = (docs.join(wanted, "doc").select("text", "wanted")
+              .mapInArrow(_contents, "content long, inside binary").dropDuplicates(["content"]))
     blocks = meeting_blocks(rivals.select("band", "content"), "band", "content", BLOCK_ROWS)
     return (blocks.select("block", "content").join(inside, "content")
             .select("block", "content", "inside").repartition("block")

@@ -248,6 +248,16 @@ def test_shared_passages_are_found_and_others_left_alone(spark, docs):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_of_an_id_with_several_texts(spark):
+    rng = random.Random(9)
+    shared = words(rng, 60).split()
+    near = [w if k != 30 else "other" for k, w in enumerate(shared)]
+    rows = [(1, " ".join(shared)), (1, words(rng, 25)), (1, "short"), (1, None), (2, " ".join(near)),
+            (3, words(rng, 90))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == {1, 2}
+
+
 def test_forest_tells_secrets_from_checksums(spark):
     rng = random.Random(6)
 
