@@ -96,8 +96,9 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of chosen paragraphs.
+    """The shingles of chosen paragraphs, as the upper half of their hashes.
 
+    Half a hash is enough to tell the few shingles of two paragraphs apart.
     Rows that repeat an id may have another text, which does not hold the paragraph.
     """
     known = WordHashes()
@@ -113,7 +114,7 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for place, content, row in zip(wanted, hashes, found):
                     if content == place["content"]:
                         contents.append(content)
-                        inside.append(row.tobytes())
+                        inside.append((row >> np.uint64(32)).astype(np.uint32).tobytes())
         yield pa.record_batch([pa.array(contents, pa.int64()), pa.array(inside, pa.binary())],
                               names=["content", "inside"])
 
@@ -123,7 +124,7 @@ def _similar(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_blocks(batches):
             blocks, contents = table.column(0).to_numpy(), table.column(1).to_numpy()
-            inside = np.frombuffer(b"".join(table.column(2).to_pylist()), np.uint64)
+            inside = np.frombuffer(b"".join(table.column(2).to_pylist()), np.uint32)
             inside = inside.reshape(-1, SHINGLES)
             edges = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1], True])
             a, b = [], []
