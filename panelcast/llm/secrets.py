@@ -14,6 +14,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.session import materialize
+
 # A run of at least 16 key characters with a digit in it.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
 WORD = re.compile(r"[^\W\d_]+")
@@ -100,19 +102,20 @@ def train_filter(findings: DataFrame, examples: int = 5_000, trees: int = 60, de
     """Fit the forest on findings labelled ``is_secret``.
 
     Findings have ``path``, ``value``, ``before`` and ``after``; secrets and others weigh the
-    same in sum. The words and character
-    transitions of ordinary text are learned from the surroundings of up to ``examples``
-    of them, those whose value hashes lowest.
+    same in sum. The words and character transitions of ordinary text are learned from the
+    surroundings of up to ``examples`` of them, those whose value hashes lowest. Findings and
+    their features are written once, since the forest reads them several times.
     """
+    findings = materialize(findings.select("path", "value", "before", "after", "is_secret"))
     texts = (findings.orderBy(F.xxhash64("value", "before")).limit(examples)
              .select(F.concat_ws(" ", "before", "after").alias("text")).toPandas()["text"])
     habits = learn_habits(texts.tolist())
     forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=trees,
                                     maxDepth=depth, seed=seed)
     share = findings.agg(F.avg(F.col("is_secret").cast("double"))).first()[0] or 0.5
-    rows = _with_features(findings, habits).select(
+    rows = materialize(_with_features(findings, habits).select(
         "features", F.col("is_secret").cast("double").alias("label"),
-        F.when(F.col("is_secret"), 0.5 / share).otherwise(0.5 / max(1 - share, 1e-9)).alias("weight"))
+        F.when(F.col("is_secret"), 0.5 / share).otherwise(0.5 / max(1 - share, 1e-9)).alias("weight")))
     return forest.fit(rows), habits
 
 
