@@ -162,7 +162,7 @@ def future_nonpromo_days(horizons: int = 16) -> Column:
 def after_promo(ns, horizons: int = 16, scale: int = 255) -> list[Column]:
     """``aft_promo_hH_n``: past promotion count on days that are not promoted.
 
-    ``scale`` reproduces the reference's unsigned wrap of ``flag - 1`` (255);
+    ``scale`` reproduces an unsigned 8-bit wrap of ``flag - 1`` (255);
     1 gives the plain count. Tree splits do not depend on it.
     """
     return [(F.lit(scale) * (F.lit(1) - p_at(-h)) * p_sum(1, n)).cast("int")

@@ -1,4 +1,4 @@
-"""Feature-table and model configurations, one per reference pipeline.
+"""Feature-table and model configurations, one per forecasting pipeline.
 
 A preset fixes the history span, the cutoffs with their roles, the feature
 families and the boosting parameters; the dataset builder and the model
@@ -8,7 +8,7 @@ ties are broken by position.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -45,7 +45,6 @@ class Preset:
     attributes: bool = False
     group_stats: bool = False
     zero_inactive: bool = True
-    extra: dict = field(default_factory=dict)
 
     def cutoffs_with(self, *roles: str) -> list[Cutoff]:
         return [c for c in self.cutoffs if c.role in roles]
@@ -99,8 +98,6 @@ STARTER = Preset(
     uses_plans=True, zero_inactive=False,
 )
 
-PRESETS = {p.name: p for p in (FULL, MEDIUM, HOLDOUT, STARTER)}
-
 ATTRIBUTE_COLUMNS = ["family_code", "class", "perishable", "item_nbr", "store_nbr"]
 STORE_CODE_COLUMNS = ["city_code", "state_code", "type_code", "cluster_code"]
 
