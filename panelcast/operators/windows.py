@@ -236,11 +236,3 @@ def horizon_labels(hist_end: date, horizons: int = 16) -> list[Column]:
     cutoff = F.col("cutoff")
     return [F.when(F.date_add(cutoff, h) <= F.lit(hist_end), y_at(-h)).alias(f"y_{h}")
             for h in range(horizons)]
-
-
-def max_lookback(ks=(), ms=(), ns=()) -> int:
-    """Deepest lag a feature set reads (for validating the history span)."""
-    deepest = [n for n in ns]
-    deepest += [7 * k for k in ks]
-    deepest += [anchor_gap(i) + 7 + m for i in range(7) for m in ms]
-    return max(deepest) if deepest else 0
