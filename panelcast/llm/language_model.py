@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,17 +9,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.session import work_path
 
 END = b"\n"  # the token after the last word; no word can hold a line end
 BLOCK_TOKENS = 2_500_000  # tokens of the documents that are encoded together
-PART_TOKENS = 500_000  # tokens of a block whose n-grams are counted at a time
+PART_TOKENS = 2_000_000  # tokens of the corpus for each part of the hash range
+LEAST_PARTS = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCK = ("block long, ids binary, lengths binary, train binary, tokens binary, words binary, "
          "counts binary")
+ASKED = "level int, part int, block long, keys binary, numbers binary"
+ANSWER = "level int, part int, block long, numbers binary"
 
 
 def encode_block(rows: list[tuple]) -> dict:
@@ -34,315 +37,280 @@ def encode_block(rows: list[tuple]) -> dict:
     train = np.array([bool(t) for _, _, t in rows])
     words = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
     counts = np.bincount(tokens[np.repeat(train, lengths)], minlength=len(words))
-    return {"block": uuid.uuid4().int >> 65, "lengths": lengths, "train": train, "tokens": tokens,
-            "words": words, "counts": counts.astype(np.int64)}
+    return {"lengths": lengths, "train": train, "tokens": tokens, "words": words,
+            "counts": counts.astype(np.int64)}
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per block. A null id is kept apart from the numbers as the text ``null``."""
-    held, size = [], 0
+    """A row per block, numbered by its task so that a repeated task gives the same numbers."""
+    held, size, block = [], 0, TaskContext.get().partitionId() << 32
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
             held.append(row)
             size += len(row[1] or b"") // 6 + 1
             if size >= BLOCK_TOKENS:
-                yield _block_row(held)
-                held, size = [], 0
+                yield _block_row(block, held)
+                held, size, block = [], 0, block + 1
     if held:
-        yield _block_row(held)
+        yield _block_row(block, held)
 
 
-def _block_row(rows: list[tuple]) -> pa.RecordBatch:
+def _block_row(number: int, rows: list[tuple]) -> pa.RecordBatch:
     block = encode_block(rows)
     with pa.BufferOutputStream() as out:
         ids = pa.record_batch([pa.array([r[0] for r in rows], pa.int64())], names=["id"])
         with pa.ipc.new_stream(out, ids.schema) as writer:
             writer.write_batch(ids)
         packed = out.getvalue().to_pybytes()
-    data = [[block["block"]], [packed]] + [[_pack(block[k])] for k in
+    data = [[number], [packed]] + [[_pack(block[k])] for k in
                                            ("lengths", "train", "tokens", "words", "counts")]
     return pa.record_batch([pa.array(data[0], pa.int64())] + [pa.array(d, pa.binary())
                                                               for d in data[1:]],
-                           names=[c.split()[0] for c in BLOCK.split(", ")])
+                           names=_names(BLOCK))
+
+
+def _names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compressed numbers, after their size: blocks are written and shuffled several times."""
-    data = values.tobytes()
+    """Compressed numbers, after their size: blocks are written and shuffled several times.
+
+    Bytes of equal weight stand together, since the upper ones are mostly alike.
+    """
+    data = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
     return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, dtype) -> np.ndarray:
     size = int.from_bytes(data[:8], "little")
-    return np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), dtype)
+    flat = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), np.uint8)
+    width = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(flat.reshape(width, size // width).T).view(dtype).ravel()
 
 
-def _read(row: dict) -> dict:
-    kinds = {"lengths": np.int32, "train": bool, "tokens": np.int32, "words": np.uint64,
-             "counts": np.int64}
-    out = {k: _unpack(row[k], dtype) for k, dtype in kinds.items()}
-    return out | {"ids": pa.ipc.open_stream(row["ids"]).read_all().column(0)}
+def _read(table: pa.Table, answers: pa.Table) -> tuple[dict, dict]:
+    """A block with corpus counts in place of its own, and all that it was told."""
+    kinds = {"lengths": np.int32, "train": bool, "tokens": np.int32, "words": np.uint64}
+    row, told = table.to_pylist()[0], _answers(answers)
+    block = row | {k: _unpack(row[k], dtype) for k, dtype in kinds.items()}
+    block["counts"] = np.zeros(len(block["words"]), dtype=np.int64)
+    block["counts"][np.argsort(block["words"])] = np.abs(told[1])
+    return block, told
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for k in range(len(batch)):
-            yield _read(batch.slice(k, 1).to_pylist()[0])
-
+def _asked(block: int, parts: int, questions: list[tuple]) -> pa.Table:
+    """Rows that ask for corpus sums: ``(level, keys, numbers)`` with distinct keys in order.
 
-def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k in range(len(batch)):
-            words = _unpack(batch.column(1)[k].as_py(), np.int64)
-            counts = _unpack(batch.column(2)[k].as_py(), np.int64)
-            for start in range(0, len(words), 100_000):
-                part = slice(start, start + 100_000)
-                n = len(words[part])
-                yield pa.record_batch(
-                    [pa.array(words[part]), pa.array(np.full(n, batch.column(0)[k].as_py())),
-                     pa.array(np.arange(start, start + n, dtype=np.int32)), pa.array(counts[part])],
-                    names=["word", "block", "place", "n"])
-
-
-def _with_totals(least: int):
-    """Put the corpus count of every word in place of the block's own.
-
-    The first place of a word in the corpus is marked by the sign, so that different words
-    can be counted later. Words too rare for an n-gram lose their hash, which nothing asks
-    for again.
+    The keys are cut at fixed hashes, so that equal keys of all blocks meet in one part.
     """
-    def run(block: pa.Table, totals: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        counts = np.zeros(totals.num_rows, dtype=np.int64)
-        counts[totals.column("place").to_numpy()] = totals.column("total").to_numpy()
-        words = np.where(np.abs(counts) >= least, _unpack(row["words"], np.uint64), np.uint64(0))
-        row |= {"counts": _pack(counts), "words": _pack(words)}
-        return pa.Table.from_pylist([row], block.schema)
-
-    return run
+    rows = []
+    cuts = np.array([2**64 * k // parts for k in range(1, parts)], dtype=np.uint64)
+    for level, keys, numbers in questions:
+        edges = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
+        for part, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
+            if end > start:
+                steps = np.diff(keys[start:end], prepend=np.uint64(0))
+                rows.append((level, part, block, _pack(steps),
+                             _pack(numbers[start:end].astype(np.float64))))
+    kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
+    return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
+                    names=_names(ASKED))
+
+
+def _sum_part(asked: pa.Table) -> pa.Table:
+    """The sum of each key over all blocks, for every block that asked.
+
+    One block's copy of each key has a negative sum, so that distinct keys can be counted.
+    """
+    keys = [np.cumsum(_unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in asked["keys"]]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    every = np.concatenate(keys)
+    order = np.argsort(every, kind="stable")
+    new = np.diff(every[order], prepend=~every[order[:1]]) != 0
+    numbers = np.concatenate([_unpack(n.as_py(), np.float64) for n in asked["numbers"]])
+    sums = np.add.reduceat(numbers[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    numbers[order] = np.where(new, -sums, sums)
+    return pa.table([asked["level"], asked["part"], asked["block"],
+                     pa.array([_pack(n) for n in np.split(numbers, ends)], pa.binary())],
+                    names=_names(ANSWER))
+
+
+def _answers(table: pa.Table) -> defaultdict:
+    """What a block was told, by level, in the order of the keys that it asked for."""
+    told = defaultdict(list)
+    for row in sorted(table.to_pylist(), key=lambda r: (r["level"], r["part"])):
+        told[row["level"]].append(_unpack(row["numbers"], np.float64))
+    return defaultdict(lambda: np.zeros(0), {k: np.concatenate(v) for k, v in told.items()})
 
 
 @dataclass
-class Automaton:
-    """States are frequent n-grams; state 0 is the empty context.
+class Level:
+    """The n-grams of one length in a block; those that the corpus repeats are states.
 
-    ``arcs`` leads from ``state * len(words) + word`` to an arc with a log-probability and
-    the next state. A state without the arc fails over to ``fail`` at the price ``weight``;
-    ``escape`` is the price of all failures down to the empty context.
+    ``place`` has for each token the n-gram that ends there, or -1 if it is no state.
+    ``context`` is the place of an n-gram without its last word, one level below.
     """
 
-    words: np.ndarray
-    starts: np.ndarray
-    arcs: dict
-    prices: list
-    targets: list
-    fail: list
-    weight: list
-    escape: list
-
-    def score(self, tokens: np.ndarray, known: np.ndarray, single: np.ndarray) -> float:
-        """Log-probability of one text in a single pass from left to right.
-
-        ``known`` has each token's place in ``words`` (or -1), ``single`` its
-        log-probability without context.
-        """
-        arcs, fail, weight, size = self.arcs, self.fail, self.weight, len(self.words)
-        state, total = 0, 0.0
-        for word, alone in zip(known.tolist(), single.tolist()):
-            if word < 0:
-                total += alone + self.escape[state]
-                state = 0
-                continue
-            while state:
-                arc = arcs.get(state * size + word)
-                if arc is not None:
-                    total += self.prices[arc]
-                    state = self.targets[arc]
-                    break
-                total += weight[state]
-                state = fail[state]
-            else:
-                total += alone
-                state = self.starts[word]
-        return total
-
-
-def build_automaton(levels: list[dict[str, np.ndarray]], total: int, different: int,
-                    order: int, discount: float) -> Automaton:
-    """Smooth the counts of frequent n-grams and lay them out as states and arcs.
-
-    An n-gram's probability is its discounted share of its context's count, plus what the
-    discounts and the rare n-grams leave times its probability in the shorter context.
+    keys: np.ndarray
+    place: np.ndarray
+    counts: np.ndarray
+    own: np.ndarray
+    context: np.ndarray
+    is_state: np.ndarray
+
+
+def _levels(block: dict, told: dict, known: int, least: int) -> tuple[list[Level], tuple]:
+    """Levels whose counts are known, and the keys and own counts of the next longer n-grams."""
+    tokens, size = block["tokens"], len(block["tokens"])
+    doc = np.repeat(np.arange(len(block["lengths"])), block["lengths"])
+    train = np.repeat(block["train"], block["lengths"])
+    use = np.flatnonzero(block["counts"] >= least)
+    use = use[np.argsort(block["words"][use])]
+    rank = np.full(len(block["words"]), -1)
+    rank[use] = np.arange(len(use))
+    levels = [Level(block["words"][use], rank[tokens], np.abs(block["counts"][use]), None, None,
+                    np.ones(len(use), dtype=bool))]
+    while True:
+        below = levels[-1]
+        ends = 1 + np.flatnonzero((below.place[1:] >= 0) & (below.place[:-1] >= 0)
+                                  & (doc[1:] == doc[:-1]))
+        before = below.place[ends - 1]
+        mixed = (below.keys ^ (below.keys >> np.uint64(29))) * MIX
+        keys, first, gram = np.unique(mixed[before] + block["words"][tokens[ends]],
+                                      return_index=True, return_inverse=True)
+        own = np.bincount(gram, weights=train[ends], minlength=len(keys))
+        if len(levels) == known:
+            return levels, (keys, own)
+        counts = told[len(levels) + 1]
+        is_state = np.abs(counts) >= least
+        place = np.full(size, -1)
+        place[ends] = np.where(is_state[gram], gram, -1)
+        levels.append(Level(keys, place, counts, own, before[first], is_state))
+
+
+def _questions(block: dict, told: dict, length: int, order: int, least: int,
+               discount: float) -> list[tuple]:
+    """Ask for the counts of n-grams of ``length``, and for what those just counted take.
+
+    What the arcs of a state take of its count is summed under the negative level.
     """
-    first = levels[0]
-    size, n = len(first["gram"]), len(first["gram"])
-    chance = {int(g): (c + 1) / (total + different + 1) for g, c in zip(first["gram"], first["n"])}
-    count = dict(zip(first["gram"].tolist(), first["n"].tolist()))
-    state = {g: k + 1 for k, g in enumerate(first["gram"].tolist())}
-    word_at = {g: k for k, g in enumerate(first["gram"].tolist())}
-    fail, weight = [0] * (n + 1), [0.0] * (n + 1)
-    arcs, prices, targets = {}, [], []
-    for depth, level in enumerate(levels[1:], 2):
-        rows = list(zip(*(level[k].tolist() for k in ("gram", "context", "suffix", "word", "n"))))
-        left: dict[int, float] = {}
-        for _, context, _, _, c in rows:
-            left[context] = left.get(context, 1.0) - (c - discount) / count[context]
-        for context, rest in left.items():
-            weight[state[context]] = float(np.log10(max(rest, 1e-12)))
-        lower = dict(chance)
-        for gram, context, suffix, word, c in rows:
-            chance[gram] = (c - discount) / count[context] + left[context] * lower[suffix]
-            count[gram] = c
-            if depth < order:
-                state[gram] = len(fail)
-                fail.append(state[suffix])
-                weight.append(0.0)
-            arcs[state[context] * size + word_at[word]] = len(prices)
-            prices.append(float(np.log10(chance[gram])))
-            targets.append(state[gram] if depth < order else state[suffix])
-    escape = [0.0] * len(fail)
-    for k in range(1, len(fail)):
-        escape[k] = weight[k] + escape[fail[k]]
-    return Automaton(first["gram"], np.arange(1, size + 1).tolist(), arcs, prices, targets, fail,
-                     weight, escape)
-
-
-def _gram_rows(kept: list[np.ndarray]):
-    """Count the n-grams whose two shorter parts are both frequent, in training texts."""
-    def count(words: np.ndarray, good: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
-        grams = words
-        for shorter in kept[1:]:
-            grams, good = _longer(grams, good, words, doc)
-            good[good] = _among(grams[good], shorter)
-        longer, fine = _longer(grams, good, words, doc)
-        at = np.flatnonzero(fine)
-        found, where, n = np.unique(longer[at], return_index=True, return_counts=True)
-        at = at[where]
-        last = words[len(words) - len(longer):][at]
-        return pa.record_batch([pa.array(x.view(np.int64)) for x in
-                                (found, grams[at], grams[at + 1], last)] + [pa.array(n)],
-                               names=["gram", "context", "suffix", "word", "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            frequent, ends = _among(block["words"], kept[0]), np.cumsum(block["lengths"])
-            part = (ends - 1) // PART_TOKENS
-            for docs in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(part)) + 1):
-                lengths = block["lengths"][docs]
-                tokens = block["tokens"][ends[docs[0]] - lengths[0]:ends[docs[-1]]]
-                if len(tokens) > len(kept) + 1:
-                    use = np.repeat(block["train"][docs], lengths)
-                    yield count(block["words"][tokens], frequent[tokens] & use,
-                                np.repeat(docs, lengths))
-
-    return run
-
-
-def _longer(grams: np.ndarray, good: np.ndarray, words: np.ndarray, doc: np.ndarray) -> tuple:
-    more = len(words) - len(grams) + 1
-    longer = (grams[:-1] ^ (grams[:-1] >> np.uint64(29))) * MIX + words[more:]
-    return longer, good[:-1] & good[1:] & (doc[:len(longer)] == doc[more:])
-
-
-def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), dtype=bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
-
-
-def score_texts(docs: DataFrame, order: int = 3, share: float = 1e-5,
+    levels, longer = _levels(block, told, length - 1, least)
+    out = [(length, *longer)] if length <= order else []
+    if length > 2:
+        state, arcs = levels[-2:]
+        taken = np.bincount(arcs.context[arcs.is_state],
+                            weights=(arcs.own - discount * (arcs.counts < 0))[arcs.is_state],
+                            minlength=len(state.keys))
+        out.append((2 - length, state.keys[state.is_state], taken[state.is_state]))
+    return out
+
+
+def token_chances(block: dict, told: dict, order: int, least: int, discount: float,
+                  alone: np.ndarray) -> np.ndarray:
+    """Probability of every token of a block after those before it in its text.
+
+    The automaton's state depends on the last words only, so all tokens move at once. An arc
+    has its discounted share of the state's count; what the arcs leave goes to the shorter
+    state that a failure leads to. ``alone`` is the probability in the empty state.
+    """
+    chance = alone.copy()
+    levels, _ = _levels(block, told, order, least)
+    inside = np.ones(len(chance), dtype=bool)
+    inside[np.cumsum(block["lengths"])[:-1]] = inside[0] = False
+    for depth, (state, arcs) in enumerate(zip(levels[:-1], levels[1:]), 1):
+        taken = np.zeros(len(state.keys))
+        taken[state.is_state] = np.abs(told[-depth])
+        at = np.flatnonzero(inside & (np.roll(state.place, 1) >= 0))
+        context, gram = state.place[at - 1], arcs.place[at]
+        total = np.abs(state.counts[context])
+        share = np.zeros(len(at))
+        share[gram >= 0] = np.abs(arcs.counts[gram[gram >= 0]]) - discount
+        chance[at] = (share + (total - taken[context]) * chance[at]) / total
+    return chance
+
+
+def score_texts(docs: DataFrame, order: int = 3, least: int = 2,
                 discount: float = 0.5) -> DataFrame:
     """Score every row of ``docs`` (``id`` long, ``text``, ``train`` boolean).
 
     Words are runs without ASCII white space, A-Z lower-cased; one end token follows. The
-    counts of all words of all training rows are exact. N-grams of two to ``order`` words
-    become states and arcs if they make up ``share`` of all training tokens or more, so
-    there are at most ``1 / share`` of each length, however large the corpus; the rest is
-    left to the shorter contexts. Null texts have the end token alone, and rows with a null
-    id or repeated rows are scored like any other.
+    counts of all words of all training rows are exact. Every n-gram of two to ``order``
+    words that occurs ``least`` times or more in them is part of the model, however large
+    the corpus; the rest is left to the shorter contexts. Null texts have the end token
+    alone, and rows with a null id or repeated rows are scored like any other.
 
     Returns ``id``, ``train``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``
     (words on their own, counts plus one) and ``score``, both as log10 of a probability.
 
-    Texts are encoded once in blocks. Each block asks for the corpus counts of its own
-    words only, so no task holds the whole vocabulary.
+    Texts are encoded once in blocks. Each block asks for the corpus counts of its own words
+    and n-grams only, one length after the other, so no process holds the whole model.
     """
     spark = docs.sparkSession
-    coded, counted = work_path(spark, "tokens"), work_path(spark, "counted-tokens")
     rows = docs.select(F.col("id").cast("long"), F.col("text").cast("binary"),
                        F.coalesce("train", F.lit(False)))
-    rows.mapInArrow(_encode, BLOCK).write.parquet(coded)
-    blocks = spark.read.parquet(coded)
-    word = Window.partitionBy("word")
-    places = blocks.select("block", "words", "counts").mapInArrow(
-        lambda batches: _word_rows(b.select(["block", "words", "counts"]) for b in batches),
-        "word long, block long, place int, n long")
+    # Laid out by block once, so that only the answers move in the joins below.
+    blocks = rows.mapInArrow(_encode, BLOCK).repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "block").persist(StorageLevel.DISK_ONLY)
 
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [int(_unpack(a.as_py(), np.int32)[_unpack(b.as_py(), bool)].sum())
-                    for a, b in zip(*batch.columns)]
-            yield pa.record_batch([pa.array(sums, pa.int64())], names=["tokens"])
-
-    tokens = blocks.select("lengths", "train").mapInArrow(used, "tokens long").agg(
-        F.sum("tokens")).first()[0] or 0
-    least = max(2, int(np.ceil(share * tokens)))
-    total = F.sum("n").over(word)
-    first = F.row_number().over(word.orderBy("block", "place")) == 1
-    totals = places.select("block", "place", F.when(first, -total).otherwise(total).alias("total"))
-    (blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_with_totals(least), BLOCK)
-     .write.parquet(counted))
-    blocks = spark.read.parquet(counted)
+            sums = [(int(_unpack(a.as_py(), np.int32)[_unpack(b.as_py(), bool)].sum()),
+                     int(_unpack(a.as_py(), np.int32).sum())) for a, b in zip(*batch.columns)]
+            yield pa.record_batch([pa.array([s[k] for s in sums], pa.int64()) for k in (0, 1)],
+                                  names=["tokens", "every"])
+
+    tokens, every = (x or 0 for x in blocks.select("lengths", "train").mapInArrow(
+        used, "tokens long, every long").agg(F.sum("tokens"), F.sum("every")).first())
+    parts = max(LEAST_PARTS, every // PART_TOKENS)
+
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                words = _unpack(words, np.uint64)
+                at = np.argsort(words)
+                yield from _asked(block, parts, [(1, words[at], _unpack(counts, np.int64)[at])]
+                                  ).to_batches()
+
+    def summed(asked: DataFrame) -> DataFrame:
+        path = work_path(spark, "corpus-counts")
+        asked.groupBy("level", "part").applyInArrow(_sum_part, ANSWER).write.parquet(path)
+        return spark.read.parquet(path)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [int((_unpack(x.as_py(), np.int64) < 0).sum()) for x in batch.column(0)]
+            marks = [int((_unpack(x.as_py(), np.float64) < 0).sum()) for x in batch.column(0)]
             yield pa.record_batch([pa.array(marks, pa.int64())], names=["words"])
 
-    different = blocks.select("counts").mapInArrow(marked, "words long").agg(
+    told = summed(blocks.select("block", "words", "counts").mapInArrow(ask_words, ASKED))
+    different = told.select("numbers").mapInArrow(marked, "words long").agg(
         F.sum("words")).first()[0] or 0
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in _blocks(batches):
-            at = b["counts"] <= -least
-            yield pa.record_batch([pa.array(b["words"][at].view(np.int64)),
-                                   pa.array(-b["counts"][at])], names=["gram", "n"])
-
-    levels = [_table(blocks.mapInArrow(frequent, "gram long, n long"))]
-    for _ in range(1, order):
-        grams = blocks.mapInArrow(_gram_rows([x["gram"] for x in levels]),
-                                  "gram long, context long, suffix long, word long, n long")
-        levels.append(_table(grams.groupBy("gram", "context", "suffix", "word")
-                             .agg(F.sum("n").alias("n")).where(F.col("n") >= least)))
-    shared = spark.sparkContext.broadcast(
-        build_automaton(levels, tokens, different, order, discount))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for b in _blocks(batches):
-            counts, at = np.abs(b["counts"]), b["tokens"]
-            single = np.log10((counts + 1) / (tokens + different + 1))
-            known = np.where(_among(b["words"], model.words),
-                             np.searchsorted(model.words, b["words"]), -1)
-            ends = np.cumsum(b["lengths"])
-            begins = ends - b["lengths"]
-            scores = [model.score(at[i:j], known[at[i:j]], single[at[i:j]])
-                      for i, j in zip(begins.tolist(), ends.tolist())]
-            yield pa.record_batch(
-                [b["ids"].combine_chunks(), pa.array(b["train"]), pa.array(b["lengths"].astype(np.int64)),
-                 pa.array(np.add.reduceat((counts > 0)[at].astype(np.int64), begins)),
-                 pa.array(np.full(len(ends), tokens)), pa.array(np.add.reduceat(single[at], begins)),
-                 pa.array(scores, pa.float64())],
-                names=["id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return blocks.mapInArrow(score, "id long, train boolean, n_tokens long, n_known long, "
-                                    "train_tokens long, base_score double, score double")
-
-
-def _table(df: DataFrame) -> dict[str, np.ndarray]:
-    """A bounded table as arrays ordered by n-gram; hashes are unsigned."""
-    table = df.toArrow()
-    out = {c: table.column(c).to_numpy() for c in table.column_names}
-    out = {c: v if c == "n" else v.view(np.uint64) for c, v in out.items()}
-    order = np.argsort(out["gram"])
-    return {c: v[order] for c, v in out.items()}
+    def ask_grams(length: int):
+        def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+            b, known = _read(block, answers)
+            return _asked(b["block"], parts, _questions(b, known, length, order, least, discount))
+
+        return run
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        b, known = _read(block, answers)
+        counts, at = b["counts"], b["tokens"]
+        alone = ((counts + 1) / (tokens + different + 1))[at]
+        chance = token_chances(b, known, order, least, discount, alone)
+        begins = np.cumsum(b["lengths"]) - b["lengths"]
+        return pa.table(
+            [pa.ipc.open_stream(b["ids"]).read_all().column(0), pa.array(b["train"]),
+             pa.array(b["lengths"].astype(np.int64)),
+             pa.array(np.add.reduceat((counts > 0)[at].astype(np.int64), begins)),
+             pa.array(np.full(len(begins), tokens)), pa.array(np.add.reduceat(np.log10(alone), begins)),
+             pa.array(np.add.reduceat(np.log10(chance), begins))],
+            names=["id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    for length in range(2, order + 2 if order > 1 else 2):
+        asked = blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+            ask_grams(length), ASKED)
+        told = told.unionByName(summed(asked))
+    return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+        score, "id long, train boolean, n_tokens long, n_known long, train_tokens long, "
+               "base_score double, score double")

@@ -225,15 +225,43 @@ def test_scores_count_every_word_and_add_up_to_one(spark, docs):
     want = Counter((i, len(ws), sum(count[w] > 0 for w in ws), round(sum(
         math.log10((count[w] + 1) / (total + different + 1)) for w in ws), 4)) for i, ws, _ in tokens)
     assert want == Counter((r["id"], r["n_tokens"], r["n_known"], round(r["base_score"], 4)) for r in found)
-    # A made-up model of three words: in each state, the words' probabilities sum to one.
-    grams = np.array([1, 2, 3], dtype=np.uint64)
-    pairs = {"gram": np.array([12, 13, 21], np.uint64), "context": np.array([1, 1, 2], np.uint64),
-             "suffix": np.array([2, 3, 1], np.uint64), "word": np.array([2, 3, 1], np.uint64), "n": np.array([4, 3, 5])}
-    model = language_model.build_automaton([{"gram": grams, "n": np.array([9, 6, 5])}, pairs], 20, 3, 2, 0.5)
-    alone = np.log10(np.array([10, 7, 6, 1]) / 24)
-    for first in range(3):
-        after = [model.score(None, np.array([first, k]), alone[[first, k]]) - alone[first] for k in (0, 1, 2, -1)]
-        assert abs(sum(10 ** p for p in after) - 1) < 1e-9
+
+
+def test_every_repeated_run_of_words_counts_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 60_000)
+    rng = random.Random(12)
+    names = [words(rng, 1) for _ in range(3000)]
+    texts = [" ".join(names[int(3000 * rng.random() ** 3)] for _ in range(1000)) for _ in range(320)]
+    rows = [(k, t, k % 8 != 0) for k, t in enumerate(texts)]
+    found = language_model.score_texts(spark.createDataFrame(rows, "id long, text string, train boolean"))
+    runs = [Counter() for _ in range(4)]
+    for _, text, train in rows:
+        ws = text.split() + ["\n"]
+        for n in (1, 2, 3) if train else ():
+            runs[n].update(zip(*(ws[k:] for k in range(n))))
+    total, different = sum(runs[1].values()), len(runs[1])
+    after = {}
+    for n in (2, 3):
+        for run, count in runs[n].items():
+            if count >= 2:
+                after.setdefault(run[:-1], []).append(count - 0.5)
+
+    def chance(run):
+        if len(run) == 1:
+            return (runs[1][run] + 1) / (total + different + 1)
+        count, taken = runs[len(run) - 1][run[:-1]], sum(after.get(run[:-1], []))
+        if run[:-1] not in after:
+            return chance(run[1:])
+        own = runs[len(run)][run] - 0.5 if runs[len(run)][run] >= 2 else 0
+        return (own + (count - taken) * chance(run[1:])) / count
+
+    for context in list(after)[:3] + list(after)[-3:]:
+        assert abs(sum(chance((*context, *w)) for w in [*runs[1], ("never seen",)]) - 1) < 1e-9
+    got = {r["id"]: r["score"] for r in found.collect()}
+    for k, text, _ in rows[:24]:
+        ws = text.split() + ["\n"]
+        want = sum(math.log10(chance(tuple(ws[max(0, i - 2):i + 1]))) for i in range(len(ws)))
+        assert abs(got[k] - want) < 1e-6
 
 
 def test_shared_passages_are_found_and_others_left_alone(spark, docs):
