@@ -8,114 +8,34 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.blocks import (MIX, coded_blocks, corpus_size, key_parts, names_of, pack,
+                                   read_keys, unpack)
 from panelcast.session import work_path
 
-END = b"\n"  # the token after the last word; no word can hold a line end
-BLOCK_TOKENS = 2_500_000  # tokens of the documents that are encoded together
-PART_TOKENS = 2_000_000  # tokens of the corpus for each part of the hash range
-LEAST_PARTS = 64
-MIX = np.uint64(0x9E3779B97F4A7C15)
-BLOCK = ("block long, ids binary, lengths binary, train binary, tokens binary, words binary, "
-         "counts binary")
 ASKED = "level int, part int, block long, keys binary, numbers binary"
 ANSWER = "level int, part int, block long, numbers binary"
 
 
-def encode_block(rows: list[tuple]) -> dict:
-    """Documents ``(id, text, train)`` as numbers: tokens are places in the block's word list."""
-    places: defaultdict = defaultdict()
-    places.default_factory = places.__len__
-    parts = [np.fromiter(map(places.__getitem__, (text or b"").lower().split() + [END]), np.int32)
-             for _, text, _ in rows]
-    lengths = np.array([len(p) for p in parts], dtype=np.int32)
-    tokens = np.concatenate(parts)
-    train = np.array([bool(t) for _, _, t in rows])
-    words = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
-    counts = np.bincount(tokens[np.repeat(train, lengths)], minlength=len(words))
-    return {"lengths": lengths, "train": train, "tokens": tokens, "words": words,
-            "counts": counts.astype(np.int64)}
-
-
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per block, numbered by its task so that a repeated task gives the same numbers."""
-    held, size, block = [], 0, TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            held.append(row)
-            size += len(row[1] or b"") // 6 + 1
-            if size >= BLOCK_TOKENS:
-                yield _block_row(block, held)
-                held, size, block = [], 0, block + 1
-    if held:
-        yield _block_row(block, held)
-
-
-def _block_row(number: int, rows: list[tuple]) -> pa.RecordBatch:
-    block = encode_block(rows)
-    with pa.BufferOutputStream() as out:
-        ids = pa.record_batch([pa.array([r[0] for r in rows], pa.int64())], names=["id"])
-        with pa.ipc.new_stream(out, ids.schema) as writer:
-            writer.write_batch(ids)
-        packed = out.getvalue().to_pybytes()
-    data = [[number], [packed]] + [[_pack(block[k])] for k in
-                                           ("lengths", "train", "tokens", "words", "counts")]
-    return pa.record_batch([pa.array(data[0], pa.int64())] + [pa.array(d, pa.binary())
-                                                              for d in data[1:]],
-                           names=_names(BLOCK))
-
-
-def _names(schema: str) -> list[str]:
-    return [c.split()[0] for c in schema.split(", ")]
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compressed numbers, after their size: blocks are written and shuffled several times.
-
-    Bytes of equal weight stand together, since the upper ones are mostly alike.
-    """
-    data = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
-
-
-def _unpack(data: bytes, dtype) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    flat = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), np.uint8)
-    width = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(flat.reshape(width, size // width).T).view(dtype).ravel()
-
-
 def _read(table: pa.Table, answers: pa.Table) -> tuple[dict, dict]:
     """A block with corpus counts in place of its own, and all that it was told."""
     kinds = {"lengths": np.int32, "train": bool, "tokens": np.int32, "words": np.uint64}
     row, told = table.to_pylist()[0], _answers(answers)
-    block = row | {k: _unpack(row[k], dtype) for k, dtype in kinds.items()}
+    block = row | {k: unpack(row[k], dtype) for k, dtype in kinds.items()}
     block["counts"] = np.zeros(len(block["words"]), dtype=np.int64)
     block["counts"][np.argsort(block["words"])] = np.abs(told[1])
     return block, told
 
 
 def _asked(block: int, parts: int, questions: list[tuple]) -> pa.Table:
-    """Rows that ask for corpus sums: ``(level, keys, numbers)`` with distinct keys in order.
-
-    The keys are cut at fixed hashes, so that equal keys of all blocks meet in one part.
-    """
-    rows = []
-    cuts = np.array([2**64 * k // parts for k in range(1, parts)], dtype=np.uint64)
-    for level, keys, numbers in questions:
-        edges = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
-        for part, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
-            if end > start:
-                steps = np.diff(keys[start:end], prepend=np.uint64(0))
-                rows.append((level, part, block, _pack(steps),
-                             _pack(numbers[start:end].astype(np.float64))))
+    """Rows that ask for corpus sums: ``(level, keys, numbers)`` with distinct keys in order."""
+    rows = [(level, part, block, coded, pack(numbers[at].astype(np.float64)))
+            for level, keys, numbers in questions for part, at, coded in key_parts(keys, parts)]
     kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
     return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
-                    names=_names(ASKED))
+                    names=names_of(ASKED))
 
 
 def _sum_part(asked: pa.Table) -> pa.Table:
@@ -123,24 +43,24 @@ def _sum_part(asked: pa.Table) -> pa.Table:
 
     One block's copy of each key has a negative sum, so that distinct keys can be counted.
     """
-    keys = [np.cumsum(_unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in asked["keys"]]
+    keys = [read_keys(k.as_py()) for k in asked["keys"]]
     ends = np.cumsum([len(k) for k in keys])[:-1]
     every = np.concatenate(keys)
     order = np.argsort(every, kind="stable")
     new = np.diff(every[order], prepend=~every[order[:1]]) != 0
-    numbers = np.concatenate([_unpack(n.as_py(), np.float64) for n in asked["numbers"]])
+    numbers = np.concatenate([unpack(n.as_py(), np.float64) for n in asked["numbers"]])
     sums = np.add.reduceat(numbers[order], np.flatnonzero(new))[np.cumsum(new) - 1]
     numbers[order] = np.where(new, -sums, sums)
     return pa.table([asked["level"], asked["part"], asked["block"],
-                     pa.array([_pack(n) for n in np.split(numbers, ends)], pa.binary())],
-                    names=_names(ANSWER))
+                     pa.array([pack(n) for n in np.split(numbers, ends)], pa.binary())],
+                    names=names_of(ANSWER))
 
 
 def _answers(table: pa.Table) -> defaultdict:
     """What a block was told, by level, in the order of the keys that it asked for."""
     told = defaultdict(list)
     for row in sorted(table.to_pylist(), key=lambda r: (r["level"], r["part"])):
-        told[row["level"]].append(_unpack(row["numbers"], np.float64))
+        told[row["level"]].append(unpack(row["numbers"], np.float64))
     return defaultdict(lambda: np.zeros(0), {k: np.concatenate(v) for k, v in told.items()})
 
 
@@ -249,27 +169,15 @@ def score_texts(docs: DataFrame, order: int = 3, least: int = 2,
     spark = docs.sparkSession
     rows = docs.select(F.col("id").cast("long"), F.col("text").cast("binary"),
                        F.coalesce("train", F.lit(False)))
-    # Laid out by block once, so that only the answers move in the joins below.
-    blocks = rows.mapInArrow(_encode, BLOCK).repartition(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), "block").persist(StorageLevel.DISK_ONLY)
-
-    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [(int(_unpack(a.as_py(), np.int32)[_unpack(b.as_py(), bool)].sum()),
-                     int(_unpack(a.as_py(), np.int32).sum())) for a, b in zip(*batch.columns)]
-            yield pa.record_batch([pa.array([s[k] for s in sums], pa.int64()) for k in (0, 1)],
-                                  names=["tokens", "every"])
-
-    tokens, every = (x or 0 for x in blocks.select("lengths", "train").mapInArrow(
-        used, "tokens long, every long").agg(F.sum("tokens"), F.sum("every")).first())
-    parts = max(LEAST_PARTS, every // PART_TOKENS)
+    blocks = coded_blocks(rows)
+    tokens, _, parts = corpus_size(blocks)
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                words = _unpack(words, np.uint64)
+                words = unpack(words, np.uint64)
                 at = np.argsort(words)
-                yield from _asked(block, parts, [(1, words[at], _unpack(counts, np.int64)[at])]
+                yield from _asked(block, parts, [(1, words[at], unpack(counts, np.int64)[at])]
                                   ).to_batches()
 
     def summed(asked: DataFrame) -> DataFrame:
@@ -279,7 +187,7 @@ def score_texts(docs: DataFrame, order: int = 3, least: int = 2,
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [int((_unpack(x.as_py(), np.float64) < 0).sum()) for x in batch.column(0)]
+            marks = [int((unpack(x.as_py(), np.float64) < 0).sum()) for x in batch.column(0)]
             yield pa.record_batch([pa.array(marks, pa.int64())], names=["words"])
 
     told = summed(blocks.select("block", "words", "counts").mapInArrow(ask_words, ASKED))

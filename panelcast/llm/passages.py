@@ -1,4 +1,4 @@
-"""Find passages that repeat across documents, by MinHash bands over paragraphs."""
+"""Find passages that repeat across documents, to the word."""
 
 from __future__ import annotations
 
@@ -6,199 +6,124 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.components import (block_labels, connected_components, meeting_blocks,
-                                      whole_blocks)
-from panelcast.session import materialize, work_path
-
-PARAGRAPH = 18  # words of a paragraph
-STARTS = 33  # starts in a row of which at least one is chosen
-SHINGLE = 5
-SHINGLES = PARAGRAPH - SHINGLE + 1
-# One band of one row: a paragraph collides if the lowest of its shingles is shared, which has
-# the probability of the Jaccard similarity. A passage holds several paragraphs, so that few
-# similar passages are missed; more bands would shuffle as many more rows.
-BAND = np.uint64(0x9E3779B97F4A7C15)
-MIX = np.uint64(0xD6E8FEB86659FD93)
-BLOCK_ROWS = 512
-
-
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def shingles(text: bytes | None, known: WordHashes) -> np.ndarray:
-    """Hashes of all runs of five words; words are split at ASCII white space, A-Z lower-cased."""
-    words = (text or b"").lower().split()
-    if len(known) > 1_000_000:
-        known.clear()
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    if len(words) < SHINGLE:
-        return hashes[:0]
-    out = np.zeros(len(words) - SHINGLE + 1, dtype=np.uint64)
-    for k in range(SHINGLE):
-        out = (out ^ (out >> np.uint64(31))) * MIX + hashes[k:k + len(out)]
-    return (out ^ (out >> np.uint64(29))) * MIX
-
-
-def sliding(better, values: np.ndarray, width: int) -> np.ndarray:
-    """The least or greatest of every ``width`` values in a row, by doubling."""
-    size = 1
-    while 2 * size <= width:
-        values, size = better(values[:-size], values[size:]), 2 * size
-    rest = width - size
-    return better(values[:len(values) - rest], values[rest:]) if rest else values
-
-
-def paragraph_starts(runs: np.ndarray) -> np.ndarray:
-    """Where paragraphs begin: at the lowest hash among every ``STARTS`` starts in a row.
-
-    The choice depends on the words alone, not on line breaks or on what stands before. So
-    two documents that share 50 words or more choose a common paragraph in them.
-    """
-    starts = len(runs) - SHINGLES + 1
-    if starts < 1:
-        return np.zeros(0, dtype=np.int64)
-    width = min(STARTS, starts)
-    lowest = np.pad(sliding(np.minimum, runs[:starts], width), width - 1)
-    return np.flatnonzero(sliding(np.maximum, lowest, width) == runs[:starts])
-
-
-def contents_of(inside: np.ndarray) -> np.ndarray:
-    """One hash per paragraph, from its shingles in order."""
-    out = np.zeros(len(inside), dtype=np.uint64)
-    for k in range(SHINGLES):
-        out = (out ^ (out >> np.uint64(31))) * MIX + inside[:, k]
-    return out
-
-
-def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = WordHashes()
-    for batch in batches:
-        found = []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            runs = shingles(text, known)
-            at = paragraph_starts(runs)
-            if len(at):
-                inside = runs[at[:, None] + np.arange(SHINGLES)]
-                found.append((np.full(len(at), doc), at, contents_of(inside),
-                              (inside * BAND).min(axis=1)))
-        if found:
-            columns = [np.concatenate(c) for c in zip(*found)]
-            yield pa.record_batch([pa.array(c.astype(np.int64) if c.dtype != np.uint64
-                                            else c.view(np.int64)) for c in columns],
-                                  names=["doc", "start", "content", "band"])
-
-
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of chosen paragraphs, as the upper half of their hashes.
-
-    Half a hash is enough to tell the few shingles of two paragraphs apart.
-    Rows that repeat an id may have another text, which does not hold the paragraph.
-    """
-    known = WordHashes()
-    for batch in batches:
-        contents, inside = [], []
-        for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            runs = shingles(text, known)
-            wanted = [w for w in wanted if w["start"] + SHINGLES <= len(runs)]
-            if wanted:
-                starts = np.array([w["start"] for w in wanted])
-                found = runs[starts[:, None] + np.arange(SHINGLES)]
-                hashes = contents_of(found).view(np.int64).tolist()
-                for place, content, row in zip(wanted, hashes, found):
-                    if content == place["content"]:
-                        contents.append(content)
-                        inside.append((row >> np.uint64(32)).astype(np.uint32).tobytes())
-        yield pa.record_batch([pa.array(contents, pa.int64()), pa.array(inside, pa.binary())],
-                              names=["content", "inside"])
-
-
-def _similar(similarity: float):
-    """Link the contents of a block whose exact Jaccard similarity is high enough."""
+from panelcast.llm.blocks import MIX, coded_blocks, corpus_size, key_parts, names_of, pack, read_keys, unpack
+from panelcast.session import work_path
+
+WINDOW = 18  # words in a row that two documents must share
+ASKED = "part int, block long, keys binary, docs binary, starts binary, several binary"
+ANSWER = "part int, block long, keys binary, docs binary, starts binary"
+SPAN = "doc long, start long, length long, kept long, kept_start long"
+
+
+def _windows(row: dict) -> tuple[np.ndarray, ...]:
+    """Hash, document id and first word's number of every window of a block, by id and number."""
+    lengths, tokens = unpack(row["lengths"], np.int32), unpack(row["tokens"], np.int32)
+    ids = pa.ipc.open_stream(row["ids"]).read_all().column(0).to_numpy()
+    begins = np.cumsum(lengths) - lengths
+    fits = np.maximum(lengths - WINDOW, 0)  # the end token belongs to no window
+    first = np.arange(fits.sum()) - np.repeat(np.cumsum(fits) - fits, fits)
+    words = unpack(row["words"], np.uint64)[tokens]
+    runs = np.zeros(max(len(words) - WINDOW + 1, 0), dtype=np.uint64)
+    for k in range(WINDOW):
+        runs = (runs ^ (runs >> np.uint64(31))) * MIX + words[k:k + len(runs)]
+    runs = (runs ^ (runs >> np.uint64(29))) * MIX
+    return runs[np.repeat(begins, fits) + first], np.repeat(ids, fits), first
+
+
+def _ask(parts: int):
+    """Each different window of a block, with its first place and whether more documents have it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_blocks(batches):
-            blocks, contents = table.column(0).to_numpy(), table.column(1).to_numpy()
-            inside = np.frombuffer(b"".join(table.column(2).to_pylist()), np.uint32)
-            inside = inside.reshape(-1, SHINGLES)
-            edges = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1], True])
-            a, b = [], []
-            for start, end in zip(edges[:-1], edges[1:]):
-                values, place = np.unique(inside[start:end], return_inverse=True)
-                has = np.zeros((end - start, len(values)), dtype=np.float32)
-                has[np.repeat(np.arange(end - start), SHINGLES), place.ravel()] = 1
-                both, sizes = has @ has.T, has.sum(axis=1)
-                labels = block_labels(both >= similarity * (sizes[:, None] + sizes - both) - 1e-4)
-                moved = np.flatnonzero(labels != np.arange(end - start))
-                a.append(contents[start + moved])
-                b.append(contents[start + labels[moved]])
-            yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))],
-                                  names=["a", "b"])
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            runs, docs, starts = _windows(row)
+            order = np.argsort(runs, kind="stable")
+            edge = np.flatnonzero(np.diff(runs[order], prepend=~runs[order[:1]]) != 0)
+            first, last = order[edge], order[np.r_[edge[1:], len(order)][:len(edge)] - 1]
+            keys, docs, starts, several = (runs[first], docs[first], starts[first].astype(np.int32),
+                                           docs[first] != docs[last])
+            for part, at, coded in key_parts(keys, parts):
+                values = [part, row["block"], coded, *(pack(x[at]) for x in (docs, starts, several))]
+                yield pa.record_batch([pa.array([v], kind) for v, kind in zip(
+                    values, [pa.int32(), pa.int64()] + [pa.binary()] * 4)], names=names_of(ASKED))
 
     return run
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      similarity: float = 0.8) -> DataFrame:
+def _first_places(asked: pa.Table) -> pa.Table:
+    """Tell every block which of its windows other documents have, and the first place of each."""
+    keys = [read_keys(k.as_py()) for k in asked["keys"]]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    every = np.concatenate(keys)
+    docs, starts, several = (np.concatenate([unpack(x.as_py(), kind) for x in asked[name]]) for name, kind in
+                             (("docs", np.int64), ("starts", np.int32), ("several", bool)))
+    order = np.argsort(every, kind="stable")
+    new = np.diff(every[order], prepend=~every[order[:1]]) != 0
+    edge, group = np.flatnonzero(new), np.empty(len(order), dtype=np.int64)
+    group[order] = np.cumsum(new) - 1
+    kept = np.minimum.reduceat(docs[order], edge)
+    in_kept = np.where(docs == kept[group], starts, np.iinfo(np.int32).max)
+    start = np.minimum.reduceat(in_kept[order], edge)
+    shared = np.logical_or.reduceat((several | (docs != kept[group]))[order], edge)
+    rows = []
+    for block, own, groups in zip(asked["block"].to_pylist(), keys, np.split(group, ends)):
+        hit = shared[groups]
+        if hit.any():
+            at = groups[hit]
+            rows.append((block, pack(np.diff(own[hit], prepend=np.uint64(0))), pack(kept[at]), pack(start[at])))
+    part = asked["part"][0].as_py()
+    columns = [[part] * len(rows), *([r[k] for r in rows] for k in range(4))]
+    kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 3
+    return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=names_of(ANSWER))
+
+
+def _spans(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Runs of shared windows that also follow each other in the document that keeps them."""
+    answers = sorted(answers.to_pylist(), key=lambda r: r["part"])
+    spans = [np.zeros(0, dtype=np.int64)] * 5
+    if answers and block.num_rows:
+        keys = np.concatenate([read_keys(r["keys"]) for r in answers])
+        kept = np.concatenate([unpack(r["docs"], np.int64) for r in answers])
+        kept_start = np.concatenate([unpack(r["starts"], np.int32) for r in answers]).astype(np.int64)
+        runs, docs, starts = _windows(block.to_pylist()[0])
+        place = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
+        at = np.flatnonzero(keys[place] == runs)
+        place = place[at]
+        docs, starts, kept, kept_start = docs[at], starts[at], kept[place], kept_start[place]
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = ((np.diff(at) != 1) | (np.diff(starts) != 1) | (np.diff(docs) != 0)
+                   | (np.diff(kept) != 0) | (np.diff(kept_start) != 1))
+        first = np.flatnonzero(new)
+        length = np.diff(np.r_[first, len(at)]) + WINDOW - 1
+        spans = [docs[first], starts[first], length, kept[first], kept_start[first]]
+    return pa.table([pa.array(x, pa.int64()) for x in spans], names=names_of(SPAN))
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_repeated, n_removed, passages)`` for documents that share a passage.
 
-    Passages are paragraphs of 18 words that occur in two documents or more, alike or with
-    a Jaccard similarity of ``similarity`` between their five-word shingles. Each has its
-    first word's number, its group, and whether it is to be removed: all of a group but
-    the one in the document with the smallest id. Any 50 words in common are found, since
-    equal words choose equal paragraphs.
+    Passages are all runs of ``WINDOW`` words or more that occur in two documents or more,
+    whatever their line breaks, from the first shared word to the last. Each has its first
+    word's number and its ``length`` in words, its group, and whether it is to be removed:
+    all of a group but the one in the document with the smallest id. Where parts of a
+    passage are kept in different documents, it is told in overlapping pieces.
 
-    Null and short texts have no paragraphs. What repeats within one document only is left
+    Null and short texts have no passages. What repeats within one document only is left
     alone, so repeated rows of one id do not count. Documents without an id are left out.
     """
-    docs = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
-    path = work_path(docs.sparkSession, "paragraphs")
-    docs.mapInArrow(_paragraphs, "doc long, start long, content long, band long") \
-        .write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
-    place = F.struct("doc", "start")
-    path = work_path(docs.sparkSession, "paragraph-contents")
-    (found.groupBy("content").agg(F.min(place).alias("first"), F.max("doc").alias("last"),
-                                  F.min("band").alias("band"))
+    spark = docs.sparkSession
+    blocks = coded_blocks(docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long"), F.col(text_col).cast("binary"), F.lit(False)))
+    _, _, parts = corpus_size(blocks)
+    blocks = blocks.select("block", "ids", "lengths", "tokens", "words")
+    path = work_path(spark, "shared-windows")
+    (blocks.mapInArrow(_ask(parts), ASKED).groupBy("part").applyInArrow(_first_places, ANSWER)
      .write.parquet(path))
-    contents = docs.sparkSession.read.parquet(path)
-    collide = materialize(contents.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
-                          .where("n > 1").select("band"))
-    rivals = materialize(contents.join(collide, "band"))
-    groups = connected_components(_near_contents(docs, rivals, similarity))
-    alike = (rivals.join(groups, rivals["content"] == groups["node"])
-             .select("content", "first", "last", "component"))
-    alone = (contents.where("first.doc <> last")
-             .select("content", "first", "last", F.lit(None).cast("long").alias("component")))
-    named = materialize(
-        alike.unionByName(alone).groupBy("content")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"),
-             F.coalesce(F.max("component"), F.col("content")).alias("passage")))
-    across = (named.groupBy("passage").agg(F.min("first").alias("kept"), F.max("last").alias("last"))
-              .where("kept.doc <> last").drop("last"))
-    repeated = materialize(named.select("content", "passage").join(across, "passage"))
-    return (found.select("doc", "start", "content").join(repeated, "content")
-            .select("doc", F.struct("start", "passage", (F.col("kept.doc") != F.col("doc"))
-                                    .alias("removed")).alias("at"))
-            .groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("passages"))
+    spans = (blocks.groupBy("block").cogroup(spark.read.parquet(path).groupBy("block"))
+             .applyInArrow(_spans, SPAN))
+    passage = F.struct("start", F.xxhash64("kept", "kept_start").alias("passage"),
+                       (F.col("kept") != F.col("doc")).alias("removed"), "length")
+    return (spans.groupBy("doc").agg(F.array_sort(F.collect_set(passage)).alias("passages"))
             .select(F.col("doc").alias(id_col), F.size("passages").alias("n_repeated"),
-                    F.size(F.filter("passages", lambda p: p["removed"])).alias("n_removed"),
-                    "passages"))
-
-
-def _near_contents(docs: DataFrame, rivals: DataFrame, similarity: float) -> DataFrame:
-    """Links between different contents that share their band and are similar."""
-    wanted = (rivals.groupBy("first.doc").agg(F.collect_list(
-        F.struct("content", F.col("first.start").alias("start"))).alias("wanted")))
-    inside = (docs.join(wanted, "doc").select("text", "wanted")
-              .mapInArrow(_contents, "content long, inside binary").dropDuplicates(["content"]))
-    blocks = meeting_blocks(rivals.select("band", "content"), "band", "content", BLOCK_ROWS)
-    return (blocks.select("block", "content").join(inside, "content")
-            .select("block", "content", "inside").repartition("block")
-            .sortWithinPartitions("block").mapInArrow(_similar(similarity), "a long, b long"))
+                    F.size(F.filter("passages", lambda p: p["removed"])).alias("n_removed"), "passages"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm import chat, decontaminate, embeddings, language, language_model, mixing
+from panelcast.llm import blocks, chat, decontaminate, embeddings, language, language_model, mixing
 from panelcast.llm import passages, secrets, sharding, simhash
 from panelcast.llm.components import block_labels, connected_components
 
@@ -228,7 +228,7 @@ def test_scores_count_every_word_and_add_up_to_one(spark, docs):
 
 
 def test_every_repeated_run_of_words_counts_in_a_large_corpus(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 60_000)
+    monkeypatch.setattr(blocks, "BLOCK_TOKENS", 60_000)
     rng = random.Random(12)
     names = [words(rng, 1) for _ in range(3000)]
     texts = [" ".join(names[int(3000 * rng.random() ** 3)] for _ in range(1000)) for _ in range(320)]
@@ -276,6 +276,19 @@ def test_shared_passages_are_found_and_others_left_alone(spark, docs):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_every_word_of_a_shared_passage_is_marked(spark):
+    rng = random.Random(18)
+    rows, want = [], {}
+    for k in range(60):
+        shared, before = words(rng, 18 + 3 * k), rng.randint(0, 40)
+        rows += [(k, f"{words(rng, 30)} {shared} {words(rng, 30)}"),
+                 (100 + k, f"{words(rng, before)}\n{shared}\n{words(rng, 20)}")]
+        want[k], want[100 + k] = [(30, 18 + 3 * k, False)], [(before, 18 + 3 * k, True)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r["doc_id"]: [(p["start"], p["length"], p["removed"]) for p in r["passages"]]
+            for r in found.collect()} == want
+
+
 def test_passages_of_an_id_with_several_texts(spark):
     rng = random.Random(9)
     shared = words(rng, 60).split()
