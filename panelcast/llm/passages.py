@@ -13,6 +13,7 @@ from panelcast.llm.blocks import MIX, coded_blocks, corpus_size, key_parts, name
 from panelcast.session import work_path
 
 WINDOW = 18  # words in a row that two documents must share
+SHINGLE = 5  # words of the runs whose Jaccard similarity tells near copies
 ASKED = "part int, block long, keys binary, docs binary, starts binary, several binary"
 ANSWER = "part int, block long, keys binary, docs binary, starts binary"
 SPAN = "doc long, start long, length long, kept long, kept_start long"
@@ -29,7 +30,8 @@ def _windows(row: dict) -> tuple[np.ndarray, ...]:
     runs = np.zeros(max(len(words) - WINDOW + 1, 0), dtype=np.uint64)
     for k in range(WINDOW):
         runs = (runs ^ (runs >> np.uint64(31))) * MIX + words[k:k + len(runs)]
-    runs = (runs ^ (runs >> np.uint64(29))) * MIX
+    # Seven bytes tell windows apart; the eighth would only be shuffled.
+    runs = (runs ^ (runs >> np.uint64(29))) * MIX & ~np.uint64(0xFF)
     return runs[np.repeat(begins, fits) + first], np.repeat(ids, fits), first
 
 
@@ -78,8 +80,42 @@ def _first_places(asked: pa.Table) -> pa.Table:
     return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=names_of(ANSWER))
 
 
-def _spans(block: pa.Table, answers: pa.Table) -> pa.Table:
+def join_near(spans: list[tuple], similarity: float) -> list[tuple]:
+    """Join spans around changed words while the whole is similar enough in both documents.
+
+    Spans are ``(doc, start, length, kept, kept_start)`` in order. What lies between two of
+    them counts as different, so the true Jaccard similarity is at least the one used here.
+    """
+    out, equal, kept_end = [], 0, 0
+    for doc, start, length, kept, kept_start in spans:
+        own = length - SHINGLE + 1
+        if out and out[-1][0] == doc and out[-1][3] == kept and kept_start > out[-1][4]:
+            _, first, before, _, kept_first = out[-1]
+            twice = max(0, first + before - start, kept_end - kept_start)
+            both = equal + own - twice
+            end = max(first + before, start + length)
+            last = max(kept_end, kept_start + length)
+            every = end - first + last - kept_first - 2 * (SHINGLE - 1) - both
+            if both >= similarity * every:
+                out[-1] = (doc, first, end - first, kept, kept_first)
+                equal, kept_end = both, last
+                continue
+        out.append((doc, start, length, kept, kept_start))
+        equal, kept_end = own, kept_start + length
+    return out
+
+
+def _spans(similarity: float):
     """Runs of shared windows that also follow each other in the document that keeps them."""
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        spans = join_near(_exact_spans(block, answers), similarity)
+        return pa.table([pa.array([s[k] for s in spans], pa.int64()) for k in range(5)],
+                        names=names_of(SPAN))
+
+    return run
+
+
+def _exact_spans(block: pa.Table, answers: pa.Table) -> list[tuple]:
     answers = sorted(answers.to_pylist(), key=lambda r: r["part"])
     spans = [np.zeros(0, dtype=np.int64)] * 5
     if answers and block.num_rows:
@@ -97,14 +133,17 @@ def _spans(block: pa.Table, answers: pa.Table) -> pa.Table:
         first = np.flatnonzero(new)
         length = np.diff(np.r_[first, len(at)]) + WINDOW - 1
         spans = [docs[first], starts[first], length, kept[first], kept_start[first]]
-    return pa.table([pa.array(x, pa.int64()) for x in spans], names=names_of(SPAN))
+    return list(zip(*(x.tolist() for x in spans)))
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      similarity: float = 0.8) -> DataFrame:
     """``(doc_id, n_repeated, n_removed, passages)`` for documents that share a passage.
 
     Passages are all runs of ``WINDOW`` words or more that occur in two documents or more,
-    whatever their line breaks, from the first shared word to the last. Each has its first
+    whatever their line breaks, from the first shared word to the last. Near copies are one
+    passage, changed words included, if the Jaccard similarity of their five-word shingles is
+    ``similarity`` or more: from 49 words on, such copies always share a window. Each has its first
     word's number and its ``length`` in words, its group, and whether it is to be removed:
     all of a group but the one in the document with the smallest id. Where parts of a
     passage are kept in different documents, it is told in overlapping pieces.
@@ -121,7 +160,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     (blocks.mapInArrow(_ask(parts), ASKED).groupBy("part").applyInArrow(_first_places, ANSWER)
      .write.parquet(path))
     spans = (blocks.groupBy("block").cogroup(spark.read.parquet(path).groupBy("block"))
-             .applyInArrow(_spans, SPAN))
+             .applyInArrow(_spans(similarity), SPAN))
     passage = F.struct("start", F.xxhash64("kept", "kept_start").alias("passage"),
                        (F.col("kept") != F.col("doc")).alias("removed"), "length")
     return (spans.groupBy("doc").agg(F.array_sort(F.collect_set(passage)).alias("passages"))

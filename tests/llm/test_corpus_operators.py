@@ -289,6 +289,23 @@ def test_every_word_of_a_shared_passage_is_marked(spark):
             for r in found.collect()} == want
 
 
+def test_near_copies_are_found_whole(spark):
+    rng = random.Random(19)
+    rows, want = [], {}
+    for k in range(100):
+        size = 50 + k % 12
+        shared = words(rng, size).split()
+        near = shared[:size // 2] + ["changed"] + shared[size // 2 + 1:]
+        runs = [{tuple(t[i:i + 5]) for i in range(size - 4)} for t in (shared, near)]
+        assert 0.8 <= len(runs[0] & runs[1]) / len(runs[0] | runs[1]) < 0.85
+        rows += [(k, f"{words(rng, 30)} {' '.join(shared)} {words(rng, 30)}"),
+                 (100 + k, f"{words(rng, 9)} {' '.join(near)} {words(rng, 20)}")]
+        want[k], want[100 + k] = [(30, size, False)], [(9, size, True)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r["doc_id"]: [(p["start"], p["length"], p["removed"]) for p in r["passages"]]
+            for r in found.collect()} == want
+
+
 def test_passages_of_an_id_with_several_texts(spark):
     rng = random.Random(9)
     shared = words(rng, 60).split()
