@@ -13,7 +13,9 @@ from panelcast.session import materialize
 # in which every fifth word is substituted, the second those with closer pairs of substitutes.
 SEEDS = ("110111101", "11100111")
 SPAN = max(map(len, SEEDS))
+SHORTEST = min(map(len, SEEDS))
 REACH = 12  # words compared on either side of a hit
+RUN = 13  # words in a row that are enough for a passage of a longer item
 BLOCK_HASHES = 200_000  # benchmark hashes held in memory at a time
 
 
@@ -25,8 +27,8 @@ def words(text: Column) -> Column:
 
 def _hashes(df: DataFrame, tokens: str) -> DataFrame:
     """A row per word position and seed: ``at`` and ``seed_hash``."""
-    starts = F.sequence(F.lit(0), F.size(tokens) - SPAN)
-    placed = df.where(F.size(tokens) >= SPAN).withColumn("at", F.explode(starts))
+    starts = F.sequence(F.lit(0), F.size(tokens) - SHORTEST)
+    placed = df.where(F.size(tokens) >= SHORTEST).withColumn("at", F.explode(starts))
     hashes = [F.xxhash64(F.lit(number), *[F.get(F.col(tokens), F.col("at") + k)
                                           for k, bit in enumerate(seed) if bit == "1"])
               for number, seed in enumerate(SEEDS)]
@@ -39,11 +41,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """``(doc_id, item_id, overlap)`` for each document that holds a passage of an item.
 
     A seed hash that a document shares with an item lines the two up. The words up to
-    ``REACH`` before and after the seed are then compared one by one, as far as the item
-    goes; the document holds the passage if a share of ``overlap`` or more are equal, so
-    substituted words are tolerated. The best such share is returned.
+    ``REACH`` before and after the seed are then compared one by one, as far as both texts
+    go; the document holds the passage if a share of ``overlap`` or more are equal, among
+    all of them or in ``RUN`` words in a row (all words of a shorter item), so quotes from
+    the middle are found and substituted words tolerated. The best such share is returned.
 
-    Null and short texts (under ``SPAN`` words) match nothing. Repeated documents or items
+    Null and short texts (under ``SHORTEST`` words) match nothing: so few words in common are
+    no sign of a leak. Repeated documents or items
     give one row per pair of ids; rows without an id are grouped under null. The benchmark
     is met in blocks of ``BLOCK_HASHES`` hashes, each small enough to send to every task;
     the documents are never shuffled.
@@ -73,10 +77,22 @@ def _leaks_of(texts: DataFrame, seeds: DataFrame, overlap: float) -> DataFrame:
     """
     hits = _hashes(texts, "doc_words").join(F.broadcast(seeds), "seed_hash")
     first = F.col("at") - F.col("before")
-    around = F.when(first >= 0, F.slice("doc_words", F.greatest(first, F.lit(0)) + 1,
-                                        F.size("near")))
+    missing = F.greatest(-first, F.lit(0))  # words of the item before the document begins
+    around = F.concat(F.array_repeat(F.lit(None).cast("long"), missing),
+                      F.slice("doc_words", F.greatest(first, F.lit(0)) + 1,
+                              F.greatest(F.size("near") - missing, F.lit(0))))
     cut = hits.select("doc", "item", "near", F.explode(F.array(around)).alias("around"))
-    equal = F.filter(F.sequence(F.lit(0), F.size("near") - 1),
-                     lambda k: F.get(F.col("near"), k) == F.get(F.col("around"), k))
-    return (cut.select("doc", "item", (F.size(equal) / F.size("near")).alias("same"))
+    equal = F.transform(F.sequence(F.lit(0), F.size("near") - 1), lambda k: F.coalesce(
+        F.get(F.col("near"), k) == F.get(F.col("around"), k), F.lit(False)).cast("int"))
+    run = F.least(F.lit(RUN), F.size("near"))
+    aligned = F.size(F.filter("around", lambda w: w.isNotNull()))
+    runs = F.transform(F.sequence(F.lit(0), F.size("near") - run),
+                       lambda k: _total(F.slice("equal", k + 1, run)) / run)
+    whole = F.when(aligned >= run, _total(F.col("equal")) / aligned)
+    return (cut.withColumn("equal", equal)
+            .select("doc", "item", F.greatest(whole, F.array_max(runs)).alias("same"))
             .where(F.col("same") >= overlap))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda a, b: a + b)

@@ -123,6 +123,18 @@ def test_leaks_are_found_despite_substitutions(spark):
     assert decontaminate.find_leaks(df.limit(0), bench).count() == 0
 
 
+def test_leaks_of_parts_of_an_item_are_found(spark):
+    rng = random.Random(14)
+    long, short, eight = words(rng, 60), words(rng, 20), words(rng, 8)
+    rows = [(0, f"{words(rng, 40)} {' '.join(long.split()[20:46])} {words(rng, 40)}"),
+            (1, " ".join(short.split()[1:]) + " " + words(rng, 40)),
+            (2, f"{words(rng, 40)} {' '.join(short.split()[:-2])}"), (3, f"{words(rng, 9)} {eight} {words(rng, 9)}"),
+            (4, f"{words(rng, 40)} {' '.join(long.split()[20:29])} {words(rng, 40)}")]
+    bench = spark.createDataFrame([(0, long), (1, short), (2, eight)], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench)
+    assert {tuple(r) for r in found.collect()} == {(0, 0, 1.0), (1, 1, 1.0), (2, 1, 1.0), (3, 2, 1.0)}
+
+
 def test_repetitions_follow_the_poisson_distribution(spark):
     rows = spark.range(40_000)
     for mean in (0.0, 0.7, 3.0, 1200.0):
