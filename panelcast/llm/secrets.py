@@ -18,6 +18,12 @@ from panelcast.session import materialize
 
 # A run of at least 16 key characters with a digit in it.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
+# Whatever is assigned to the name of a credential or sent in an authorization header.
+ASSIGNED = re.compile(r"""(?:passw|passphrase|pwd|secret|token|key|credential|authorization)[\w\-]{0,40}["']?
+    [ \t]*(?:=>|:=|=|:)[ \t]*(?:(?:bearer|basic|token)[ \t]+)?
+    (?:"(?P<double>(?:[^"\\\n]|\\.)+)"|'(?P<single>(?:[^'\\\n]|\\.)+)'
+    |["']?(?P<bare>[^\s"']*[^\s"',;)]))""", re.IGNORECASE | re.VERBOSE)
+SCHEME = re.compile(r"(?:bearer|basic|token)[ \t]+(?=\S)", re.IGNORECASE)
 WORD = re.compile(r"[^\W\d_]+")
 AROUND = 48  # characters read on either side of a candidate
 NEAR_WORDS = 3
@@ -49,6 +55,19 @@ def learn_habits(texts: list[str]) -> TextHabits:
     return TextHabits(np.log(share * len(SYMBOLS)), frozenset(w for w in words if len(w) > 2))
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of key-like runs and of all assigned credentials, each once."""
+    found = {m.span() for m in CANDIDATE.finditer(text)}
+    ends = dict(found)
+    for m in ASSIGNED.finditer(text):
+        start, end = m.span(m.lastgroup)
+        scheme = SCHEME.match(text, start, end)
+        start = scheme.end() if scheme else start
+        if text[ends.get(start, start):end].strip(".,;:)]}>"):  # more than a sentence's end
+            found.add((start, end))
+    return sorted(found)
+
+
 def features(value: str, before: str, after: str, path: str, habits: TextHabits) -> list[float]:
     """Numbers that tell a secret from an identifier, a checksum or a long word."""
     codes = _codes(value)
@@ -58,9 +77,12 @@ def features(value: str, before: str, after: str, path: str, habits: TextHabits)
         size = next((n for n in range(min(12, len(low) - at), 2, -1)
                      if low[at:at + n] in habits.words), 0)
         covered, at = covered + size, at + max(1, size)
+    steps = slice(None, -1), slice(1, None)
+    if len(codes) < 2:
+        steps = slice(None), slice(None)
     out = [len(value), (codes == 26).mean(), np.mean([c.isupper() for c in value]),
-           len(set(value)) / len(value), (kinds[1:] != kinds[:-1]).mean(),
-           habits.pairs[codes[:-1], codes[1:]].mean(), covered / len(value),
+           len(set(value)) / len(value), (kinds[steps[1]] != kinds[steps[0]]).mean(),
+           habits.pairs[codes[steps[0]], codes[steps[1]]].mean(), covered / len(value),
            float(before.rstrip().endswith(("=", ":", "=\"", ":\"", "= \"", ": \"", "='", "= '")))]
     for words in (WORD.findall(before)[-NEAR_WORDS:], WORD.findall(after)[:NEAR_WORDS],
                   WORD.findall(path)):
@@ -80,8 +102,8 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     @F.pandas_udf("array<struct<start: int, value: string, before: string, after: string>>")
     def scan(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [
-            (m.start(), m[0], t[max(0, m.start() - AROUND):m.start()], t[m.end():m.end() + AROUND])
-            for m in CANDIDATE.finditer(t or "")])
+            (start, t[start:end], t[max(0, start - AROUND):start], t[end:end + AROUND])
+            for start, end in candidate_spans(t or "")])
 
     return (docs.select(F.col(id_col).alias("id"), F.coalesce(path_col, F.lit("")).alias("path"),
                         F.explode(scan(text_col)).alias("found"))

@@ -328,6 +328,19 @@ def test_passages_of_an_id_with_several_texts(spark):
     assert {r["doc_id"] for r in found} == {1, 2}
 
 
+def test_assigned_credentials_of_any_form_are_candidates():
+    # All credentials here are made up for the test.
+    texts = {'password = "ab!c&d 9"': "ab!c&d 9", "DB_PASSWORD=hunter!2&x": "hunter!2&x", "pwd: x": "x",
+             "api_key: 'onlyletters'": "onlyletters", "Authorization: Bearer abc.def": "abc.def",
+             '"Authorization": "Bearer abcdefgh"': "abcdefgh", "AWS_ACCESS_KEY_ID=MADEUPKEY": "MADEUPKEY",
+             "the token=0123456789abcdef0123.": "0123456789abcdef0123"}
+    for text, value in texts.items():
+        assert [text[a:b] for a, b in secrets.candidate_spans(text)] == [value]
+    habits = secrets.learn_habits(["some plain words"])
+    assert all(np.isfinite(secrets.features(v, "", "", "", habits)).all() for v in texts.values())
+    assert secrets.candidate_spans("nothing is assigned here") == []
+
+
 def test_forest_tells_secrets_from_checksums(spark):
     rng = random.Random(6)
 
