@@ -24,6 +24,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be found: null texts and texts without a letter."""
     model = fit_languages(docs, F.lit(True))
+    if not model.languages:  # no text is labelled, so none can be told apart
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_of(F.col("text"), model)["lang_pred"] != UNKNOWN)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelcast.llm import blocks, chat, decontaminate, embeddings, language, language_model, mixing
 from panelcast.llm import passages, secrets, sharding, simhash
 from panelcast.llm.components import block_labels, connected_components
@@ -356,3 +357,9 @@ def test_forest_tells_secrets_from_checksums(spark):
     held = secrets.find_secrets(df.where("doc_id >= 150"), model, habits).collect()
     assert len(held) == 150
     assert sum(r["is_secret"] == (r["id"] % 2 == 1) for r in held) >= 145
+
+
+def test_texts_without_any_language_label_are_kept(spark):
+    rows = [(1, "some text", None, "s", 1), (2, None, None, "s", 1), (3, "12 !", None, "s", 1), (4, "été", None, "s", 1)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    assert {r["doc_id"] for r in kept.collect()} == {1, 4}
