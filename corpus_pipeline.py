@@ -17,8 +17,8 @@ KEY = "_document_key"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents without an id are told apart by their text."""
-    return docs.withColumn(KEY, F.coalesce(F.col("doc_id"), F.xxhash64("text")))
+    """Documents are told apart by id and text, since an id can be missing or repeated."""
+    return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +32,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once."""
     keyed = _keyed(docs)
-    first = (near_duplicates(keyed, id_col=KEY).where(F.col(KEY) == F.col("component_id"))
-             .select(KEY).distinct())
+    groups = near_duplicates(keyed, id_col=KEY).select(KEY, "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)
+    first = (keyed.select(KEY, "doc_id").join(groups, KEY).groupBy("component_id")
+             .agg(F.min_by(KEY, order).alias(KEY)).select(KEY))
     return keyed.join(first, KEY).dropDuplicates([KEY]).select(*docs.columns)
 
 

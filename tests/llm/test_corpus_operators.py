@@ -363,3 +363,11 @@ def test_texts_without_any_language_label_are_kept(spark):
     rows = [(1, "some text", None, "s", 1), (2, None, None, "s", 1), (3, "12 !", None, "s", 1), (4, "été", None, "s", 1)]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "")
     assert {r["doc_id"] for r in kept.collect()} == {1, 4}
+
+
+def test_different_texts_of_one_id_are_both_kept(spark):
+    rng = random.Random(21)
+    one, two = words(rng, 200), words(rng, 200)
+    rows = [(k, t, "xx", "s", 1) for k, t in [(1, one), (1, two), (1, one), (7, two), (None, one), (None, words(rng, 90))]]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, one), (1, two), (0, rows[-1][1])])
