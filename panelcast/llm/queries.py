@@ -6,17 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.chat import canonical_turns, format_chats, read_loss, read_turns
+from panelcast.llm.codes import digest, encode_vectors, fit_codebooks
 from panelcast.llm.decontaminate import find_leaks
 from panelcast.llm.embeddings import near_vectors
 from panelcast.llm.language import fit_languages, identify_languages
 from panelcast.llm.language_model import score_texts
 from panelcast.llm.mixing import mix_sources, repetition_rates
 from panelcast.llm.passages import repeated_passages
+from panelcast.llm.runs import periodic_runs
 from panelcast.llm.secrets import find_secrets, train_filter
 from panelcast.llm.sharding import assign_shards
 from panelcast.llm.simhash import near_duplicates
+from panelcast.session import materialize
 
 SHARDS = 40
+SALTS = 64  # groups that the rows of one label are dealt into
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -111,3 +115,36 @@ def document_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Secrets and dismissed candidates of all documents, by a forest trained on ``findings``."""
     model, habits = train_filter(findings)
     return find_secrets(docs, model, habits).withColumnRenamed("id", "doc_id")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, its most repeated one, and what is left.
+
+    The most repeated run has the most periods, partial ones included; of equal ones the
+    first counts. ``runs_sha256`` covers all runs, ``collapsed_sha256`` the text after each
+    run is cut to one period.
+    """
+    found = periodic_runs(docs)
+    top = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, x: F.when(
+        x["length"] * best["period"] > best["length"] * x["period"], x).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[
+        r[k].cast("string") for k in ("start", "length", "period")]), F.lit("\n")))
+    return (found.select("id", "runs", "collapsed", top.alias("top"), lines.alias("lines"))
+            .select(F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"),
+                    "top.start", "top.length", "top.period",
+                    F.expr("top.length * 1000 div top.period").alias("exponent_milli"),
+                    F.sha2(F.array_join("lines", "").cast("binary"), 256).alias("runs_sha256"),
+                    F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every usable embedding, with the summed error of its label."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = fit_codebooks(vectors)
+    coded = materialize(encode_vectors(vectors, books)).withColumn(
+        "salt", F.pmod(F.hash("vec_id"), F.lit(SALTS)))
+    sums = (coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    joined = coded.join(sums, coded["label"].eqNullSafe(sums["of"]) & (F.col("salt") == F.col("part")))
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                         F.lit(digest(books)).alias("codebooks_sha256"))
