@@ -144,16 +144,16 @@ def fit_codebooks(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     return books
 
 
-def encode_vectors(vectors: DataFrame, books: np.ndarray, vector_col: str = "embedding") -> DataFrame:
-    """All columns of usable ``vectors`` but the vector, with ``code`` and ``error``.
+def encode_vectors(vectors: DataFrame, books: np.ndarray, id_col: str = "vec_id",
+                   vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
+    """``(id, label, code, error)``, one row per usable row of ``vectors``.
 
     ``code`` has a byte for each part, the number of its nearest entry; ``error`` is the sum of
     the squared distances to them, in steps. Vectors that are null or hold a component that is
-    null or not finite are left out. Repeated rows each keep their row; an empty table gives none.
-    Vectors of another length than the codebooks', and components that are too large to be
-    squared safely, raise an error. Names of other columns may not be ``code`` or ``error``.
+    null or not finite are left out. Null ids and labels stay null, repeated rows each keep
+    their row, and an empty table gives none. Other columns are ignored. Vectors of another
+    length than the codebooks', and components too large to be squared, raise an error.
     """
-    others = [c for c in vectors.columns if c != vector_col]
     assigned = _assigned(books)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,12 +163,12 @@ def encode_vectors(vectors: DataFrame, books: np.ndarray, vector_col: str = "emb
                 codes = np.stack([f for f, _ in found], axis=1).astype(np.uint8)
                 yield pa.record_batch(
                     [*batch.columns[1:], pa.array([c.tobytes() for c in codes], pa.binary()),
-                     pa.array(sum(away for _, away in found))], names=[*others, "code", "error"])
+                     pa.array(sum(away for _, away in found))], names=["id", "label", "code", "error"])
 
     kept = vectors.where(usable(F.col(vector_col))).select(
-        *[F.col(f"`{c}`") for c in (vector_col, *others)])
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema[1:])
-    return kept.mapInArrow(encode, f"{fields}, code binary, error long")
+        vector_col, F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema[1:])
+    return kept.mapInArrow(encode, f"{kinds}, code binary, error long")
 
 
 def digest(books: np.ndarray) -> str:

@@ -13,6 +13,7 @@ from panelcast.llm.language import fit_languages, identify_languages
 from panelcast.llm.language_model import score_texts
 from panelcast.llm.mixing import mix_sources, repetition_rates
 from panelcast.llm.passages import repeated_passages
+from panelcast.llm.quality import fit_quality, score_quality
 from panelcast.llm.runs import periodic_runs
 from panelcast.llm.secrets import find_secrets, train_filter
 from panelcast.llm.sharding import assign_shards
@@ -20,6 +21,7 @@ from panelcast.llm.simhash import near_duplicates
 from panelcast.session import materialize
 
 SHARDS = 40
+GOOD = 0.3  # least quality score of a text that is worth keeping
 SALTS = 64  # groups that the rows of one label are dealt into
 
 
@@ -139,12 +141,22 @@ def run_digests(docs: DataFrame) -> DataFrame:
 
 def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Code and error of every usable embedding, with the summed error of its label."""
-    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    vectors = table(spark, tables_dir, "embeddings")
     books = fit_codebooks(vectors)
     coded = materialize(encode_vectors(vectors, books)).withColumn(
-        "salt", F.pmod(F.hash("vec_id"), F.lit(SALTS)))
+        "salt", F.pmod(F.hash("id"), F.lit(SALTS)))
     sums = (coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
     joined = coded.join(sums, coded["label"].eqNullSafe(sums["of"]) & (F.col("salt") == F.col("part")))
-    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+    return joined.select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
                          F.lit(digest(books)).alias("codebooks_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels")
+    scored = score_quality(docs, fit_quality(docs, labels.where(fold("doc_id", 5) != 0)))
+    return scored.select(F.col("id").alias("doc_id"),
+                         F.coalesce(fold("id", 5) == 0, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
