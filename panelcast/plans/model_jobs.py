@@ -24,13 +24,10 @@ from panelcast.session import materialize, work_path
 from panelcast.sources.tables import read_table
 
 def prepared_table(spark: SparkSession, tables_dir: str, preset: Preset) -> DataFrame:
-    """The preset's feature table with weights and a feature vector.
-
-    It has as many parts as ``spark.default.parallelism`` says, by default one for each core.
-    """
+    """The preset's feature table with weights and binned features."""
     table = with_weight(feature_table(spark, tables_dir, preset),
                         read_table(spark, tables_dir, "products"))
-    return assemble(table, feature_columns(preset), spark.sparkContext.defaultParallelism)
+    return assemble(table, feature_columns(preset))
 
 
 def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -81,7 +78,7 @@ def early_stopping_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted training and validation RMSE after every round of each horizon model."""
     table = prepared_table(spark, tables_dir, FULL)
-    return curve_report(spark, fit_horizons(table, FULL.boosting, seeds=[0], keep_train_curve=True))
+    return curve_report(spark, fit_horizons(table, FULL.boosting, seeds=[0]))
 
 
 def seed_ensemble_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
