@@ -3,13 +3,18 @@
 A group is an item together with a store attribute (city, state, type or
 cluster), or the item alone. Its daily mean divides the summed ``y`` by the
 number of the group's series, silent ones included. The statistics over the
-last n daily means (mean, median, sample deviation) are plain column
-arithmetic over n literal columns, so they stay inside generated code.
+last n daily means (mean, median, sample deviation) are computed for a batch
+of groups at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.dims import bounded_broadcast
@@ -34,45 +39,34 @@ def group_daily_sums(snap: DataFrame, level: str | None, days: int) -> DataFrame
     return snap.groupBy(*keys).agg(*aggs)
 
 
-def _median(values: list[Column]) -> Column:
-    k = len(values)
-    srt = F.sort_array(F.array(*values))
-    if k % 2:
-        return F.element_at(srt, (k + 1) // 2)
-    return (F.element_at(srt, k // 2) + F.element_at(srt, k // 2 + 1)) / F.lit(2.0)
-
-
-def _mean(values: list[Column]) -> Column:
-    return sum(values[1:], values[0]) / F.lit(float(len(values)))
-
-
-def _std(values: list[Column], center: Column) -> Column:
-    sq = [(v - center) * (v - center) for v in values]
-    return F.sqrt(sum(sq[1:], sq[0]) / F.lit(float(len(values) - 1)))
-
-
 def window_stats(sums: DataFrame, keys: list[str], windows=(7, 14, 31),
                  chained: bool = False) -> DataFrame:
     """``mean_n``, ``median_n`` and ``std_n`` of the first n daily means, per group.
 
     With ``chained`` the median also covers the mean, and the deviation the
     mean and the median, as when each statistic is appended to the row
-    before the next is computed. Each stage is its own projection, so every
-    statistic refers to the previous ones as columns.
+    before the next is computed.
     """
-    days = max(windows)
-    m = [F.col(f"m_{lag}") for lag in range(1, days + 1)]
-    out = sums.select(*keys, "n_series", *[(F.col(f"s_{lag}") / F.col("n_series"))
-                                          .alias(f"m_{lag}") for lag in range(1, days + 1)])
-    out = out.select("*", *[_mean(m[:n]).alias(f"mean_{n}") for n in windows])
-    out = out.select("*", *[_median(m[:n] + ([F.col(f"mean_{n}")] if chained else []))
-                            .alias(f"median_{n}") for n in windows])
-    std_in = {n: m[:n] + ([F.col(f"mean_{n}"), F.col(f"median_{n}")] if chained else [])
-              for n in windows}
-    out = out.select("*", *[_mean(std_in[n]).alias(f"_center_{n}") for n in windows])
-    out = out.select("*", *[_std(std_in[n], F.col(f"_center_{n}")).alias(f"std_{n}")
-                            for n in windows])
-    return out
+    names = [f"{stat}_{n}" for n in windows for stat in ("mean", "median", "std")]
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            count = batch.column(len(keys)).to_numpy()
+            total = batch.column(len(keys) + 1).flatten().to_numpy().reshape(len(count), -1)
+            stats = []
+            for n in windows:
+                days = total[:, :n] / count[:, None]
+                for stat in (np.mean, np.median, partial(np.std, ddof=1)):
+                    stats.append(stat(days, axis=1) if len(days) else np.zeros(0))
+                    if chained:
+                        days = np.column_stack([days, stats[-1]])
+            yield pa.record_batch([*batch.columns[:len(keys) + 1], *map(pa.array, stats)],
+                                  names=[*keys, "n_series", *names])
+
+    rows = sums.select(*keys, "n_series", F.array(*[
+        F.col(f"s_{lag}").cast("double") for lag in range(1, max(windows) + 1)]).alias("sums"))
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:len(keys) + 1]]
+    return rows.mapInArrow(compute, ", ".join([*kinds, *[f"{name} double" for name in names]]))
 
 
 def _keys(level: str | None) -> list[str]:

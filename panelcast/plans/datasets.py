@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import perishable_weight
 from panelcast.operators import groups as G
-from panelcast.operators import windows as W
 from panelcast.operators.panel import series_panel
-from panelcast.operators.windows import snapshot
+from panelcast.operators.running import Running, no_series, running_snapshot
 from panelcast.plans.calendar import FORECAST_END, HISTORY_END
 from panelcast.plans.encoding_jobs import attach_series_attributes
 from panelcast.plans.presets import Preset, deepest_lag, series_features
@@ -28,7 +27,7 @@ def check_history(preset: Preset) -> None:
 
 
 def feature_columns(preset: Preset) -> list[str]:
-    return series_features(preset)[1]
+    return series_features(preset, no_series(preset.history_start, 1))[1]
 
 
 def label_columns(preset: Preset) -> list[str]:
@@ -42,13 +41,13 @@ def feature_table(spark: SparkSession, tables_dir: str, preset: Preset) -> DataF
     requests = read_table(spark, tables_dir, "forecast_requests") if preset.uses_plans else None
     panel = series_panel(sales, preset.history_start, HISTORY_END, requests,
                          FORECAST_END if preset.uses_plans else None)
-    aggs, order = series_features(preset)
-    aggs = aggs + W.horizon_labels(HISTORY_END, preset.boosting.horizons)
-    if preset.group_stats:
-        aggs = aggs + W.daily_values(31)
     horizons = preset.boosting.horizons
-    snap = snapshot(panel, list(preset.cutoffs), aggs,
-                    lags=(-(horizons - 1), max(deepest_lag(preset), 31 if preset.group_stats else 0)))
+
+    def features(running: Running) -> list:
+        values = series_features(preset, running)[0] + running.horizon_labels(HISTORY_END, horizons)
+        return values + (running.daily_values(31) if preset.group_stats else [])
+
+    snap = running_snapshot(panel, list(preset.cutoffs), preset.history_start, FORECAST_END, features)
     if preset.group_stats:
         # Series rows feed both the table and two group aggregates: compute once.
         snap = materialize(snap)
@@ -63,7 +62,7 @@ def feature_table(spark: SparkSession, tables_dir: str, preset: Preset) -> DataF
         items = panel.where("hist").select("item_nbr").distinct()
         snap = attach_series_attributes(snap, read_table(spark, tables_dir, "products"),
                                         read_table(spark, tables_dir, "stores"), items)
-    feats = [c for c in order if c not in ("store_nbr", "item_nbr")]
+    feats = [c for c in feature_columns(preset) if c not in ("store_nbr", "item_nbr")]
     return snap.select(*KEYS, *feats, *label_columns(preset))
 
 

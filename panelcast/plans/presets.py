@@ -11,9 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
-
-from panelcast.operators import windows as W
+from panelcast.operators import windows
 from panelcast.operators.windows import Cutoff
 from panelcast.plans.calendar import (FORECAST_CUTOFF, FULL_HISTORY_START, HISTORY_END,
                                       HORIZONS, VALIDATION_CUTOFF, weekly)
@@ -102,7 +100,7 @@ ATTRIBUTE_COLUMNS = ["family_code", "class", "perishable", "item_nbr", "store_nb
 STORE_CODE_COLUMNS = ["city_code", "state_code", "type_code", "cluster_code"]
 
 
-def _promo_block(horizons: int) -> tuple[list[Column], list[str]]:
+def _promo_block(W, horizons: int) -> tuple[list, list[str]]:
     """Past promotion counts, planned flags and their derived features."""
     cols = W.trailing_promo_counts((14, 60, 140)) + [W.future_nonpromo_days(horizons)]
     cols += W.future_promo_flags(horizons) + W.after_promo((14, 60, 140), horizons, 255)
@@ -114,7 +112,7 @@ def _promo_block(horizons: int) -> tuple[list[Column], list[str]]:
     return cols, order
 
 
-def _weekday_block(dow_weeks, anchor_ms, second_lag: bool) -> tuple[list[Column], list[str]]:
+def _weekday_block(W, dow_weeks, anchor_ms, second_lag: bool) -> tuple[list, list[str]]:
     cols = W.weekday_means(dow_weeks) + W.since_anchor_means()
     cols += W.anchor_lags(second_lag) + W.anchor_means(anchor_ms)
     order = []
@@ -128,16 +126,18 @@ def _weekday_block(dow_weeks, anchor_ms, second_lag: bool) -> tuple[list[Column]
     return cols, order
 
 
-def series_features(preset: Preset) -> tuple[list[Column], list[str]]:
-    """Per-series aggregates of a preset and the order of its feature columns.
+def series_features(preset: Preset, W=windows) -> tuple[list, list[str]]:
+    """Per-series features of a preset and the order of its feature columns.
 
+    ``W`` computes the feature families: :mod:`panelcast.operators.windows` gives aggregates
+    over repeated rows, :class:`panelcast.operators.running.Running` gives values.
     Attribute and group columns (added after the aggregate) are part of the
-    returned order; their aggregates are not.
+    returned order; they are not computed here.
     """
     h = preset.boosting.horizons
     if preset.name == "full":
-        pcols, porder = _promo_block(h)
-        wcols, worder = _weekday_block((4, 20), (3, 7, 14, 30, 60, 140), True)
+        pcols, porder = _promo_block(W, h)
+        wcols, worder = _weekday_block(W, (4, 20), (3, 7, 14, 30, 60, 140), True)
         extra = [W.distinct_values(140)] + W.zero_rates((7, 14, 30, 60, 140))
         group = [f"{g}_{s}_{n}" for g in ("city", "item") for n in (7, 14, 31)
                  for s in ("mean", "median", "std")]
@@ -145,8 +145,8 @@ def series_features(preset: Preset) -> tuple[list[Column], list[str]]:
                  + ["unique_140"] + [f"zero_rate_{n}" for n in (7, 14, 30, 60, 140)])
         return pcols + wcols + extra, order
     if preset.name == "medium":
-        pcols, porder = _promo_block(h)
-        wcols, worder = _weekday_block((20,), (3, 7, 30, 140), False)
+        pcols, porder = _promo_block(W, h)
+        wcols, worder = _weekday_block(W, (20,), (3, 7, 30, 140), False)
         return pcols + wcols, porder + worder
     if preset.name == "holdout":
         cols = (W.trailing_means((5, 14, 30)) + W.trailing_promo_counts((5, 14, 30))
