@@ -128,32 +128,43 @@ def no_series(first: date, days: int) -> Running:
     return Running(first, np.zeros((0, days)), np.zeros((0, days), np.int32))
 
 
+def series_days(panel: DataFrame, first: date) -> DataFrame:
+    """One row per series with a history row: its keys and all its days, counted from ``first``.
+
+    ``panel`` is partitioned by item already, so its rows meet without another shuffle.
+    """
+    day = F.struct(F.datediff("date", F.lit(first)).alias("day"), F.coalesce("y", F.lit(0.0)).alias("y"),
+                   F.col("p").cast("int").alias("p"))
+    return (panel.groupBy(*SERIES_KEYS).agg(F.max("hist").alias("hist"), F.collect_list(day).alias("days"))
+            .where("hist").select(*SERIES_KEYS, "days"))
+
+
+def dense(days: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log sales and promotion flags of a batch of series, a column per day; missing days are 0."""
+    line = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy())
+    place, *values = (x.to_numpy() for x in days.flatten().flatten())
+    out = np.zeros((len(days), length)), np.zeros((len(days), length), np.int32)
+    for table, value in zip(out, values):
+        table[line, place] = value
+    return out
+
+
 def running_snapshot(panel: DataFrame, cutoffs: list[Cutoff], first: date, last: date,
                      features: Callable[[Running], Values]) -> DataFrame:
     """One row per series and cutoff with all ``features``; a series needs a history row.
 
-    ``panel`` holds days from ``first`` to ``last``. It is partitioned by item already, so its
-    rows meet in their series without another shuffle.
+    ``panel`` holds days from ``first`` to ``last``.
     """
-    day = F.struct(F.datediff("date", F.lit(first)).alias("day"), F.coalesce("y", F.lit(0.0)).alias("y"),
-                   F.col("p").cast("int").alias("p"))
-    series = (panel.groupBy(*SERIES_KEYS).agg(F.max("hist").alias("hist"), F.collect_list(day).alias("days"))
-              .where("hist").select(*SERIES_KEYS, "days"))
-    length = (last - first).days + 1
+    series, length = series_days(panel, first), (last - first).days + 1
     kinds = [f"{name} {'double' if v.dtype == np.float64 else 'int'}"
              for name, v in features(no_series(first, length))]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            days = batch.column(2)
-            line = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy())
-            place, y, p = (x.to_numpy() for x in days.flatten().flatten())
-            dense = np.zeros((len(days), length)), np.zeros((len(days), length), np.int32)
-            dense[0][line, place], dense[1][line, place] = y, p
-            running = Running(first, *dense)
+            running = Running(first, *dense(batch.column(2), length))
             for cutoff in cutoffs:
                 found = dict(features(running.move(cutoff.date)))
-                fixed = [pa.repeat(pa.scalar(x), len(days)) for x in (cutoff.date, cutoff.role)]
+                fixed = [pa.repeat(pa.scalar(x), batch.num_rows) for x in (cutoff.date, cutoff.role)]
                 yield pa.record_batch(
                     [*batch.columns[:2], *fixed, *[pa.array(v, from_pandas=True) for v in found.values()]],
                     names=[*SERIES_KEYS, "cutoff", "role", *found])

@@ -66,6 +66,13 @@ def feature_table(spark: SparkSession, tables_dir: str, preset: Preset) -> DataF
     return snap.select(*KEYS, *feats, *label_columns(preset))
 
 
+def without_overlap(table: DataFrame, preset: Preset) -> DataFrame:
+    """Drop training rows whose label days reach the first label day of a later role."""
+    later = min(c.date for c in preset.cutoffs if c.role != "train")
+    reaches = F.date_add("cutoff", preset.boosting.horizons - 1) >= F.lit(later)
+    return table.where((F.col("role") != "train") | ~reaches)
+
+
 def with_weight(table: DataFrame, products: DataFrame) -> DataFrame:
     """Add the training weight: 1.25 for items listed as perishable, else 1."""
     if "weight" in table.columns:

@@ -43,11 +43,15 @@ def sales_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strict_request_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and narrow the requests; an item that ``products`` lacks fails the job.
 
-    The failure names the item and leaves no finished table behind.
+    Unlisted items are looked for first, so a failure names one and nothing is written.
     """
-    codes = dense_codes(read_table(spark, tables_dir, "products"), "item_nbr")
-    coded = encode_strict(read_table(spark, tables_dir, "forecast_requests"), "item_nbr", codes,
-                          "item_code")
+    products = read_table(spark, tables_dir, "products")
+    requests = read_table(spark, tables_dir, "forecast_requests")
+    unlisted = (requests.where("item_nbr IS NOT NULL").select("item_nbr").distinct()
+                .join(products, "item_nbr", "left_anti").agg(F.min("item_nbr")).first()[0])
+    if unlisted is not None:
+        raise ValueError(f"item_nbr missing from dictionary: {unlisted}")
+    coded = encode_strict(requests, "item_nbr", dense_codes(products, "item_nbr"), "item_code")
     path = work_path(spark, "encoded_requests")
     (coded.select("id", "date", F.col("store_nbr").cast("smallint").alias("store_nbr"), "item_code",
                   "onpromotion").write.parquet(path))

@@ -64,3 +64,13 @@ WITH m AS (SELECT scan_id, time_stamp,
 SELECT scan_id, time_stamp, split_part(tok, '|', 1) AS ssid, split_part(tok, '|', 2) AS intensity,
        CASE WHEN tok IS NULL THEN 0 ELSE 1 END AS wifi
 FROM m"""
+
+STREAM_UPSERT_RESTART_REPORT = """
+WITH bounds AS (SELECT min(id) AS a, max(id) AS b FROM sales_history),
+rows AS (SELECT *, CAST((8 * (id - a)) // (b - a + 1) AS INT) AS epoch FROM sales_history, bounds),
+keys AS (SELECT epoch, store_nbr, item_nbr, date FROM rows GROUP BY ALL),
+marked AS (SELECT epoch, epoch = min(epoch) OVER (PARTITION BY store_nbr, item_nbr, date) AS new FROM keys)
+SELECT epoch, CASE WHEN epoch < 4 THEN 1 ELSE 2 END AS run, r.n AS rows_delivered,
+       count(*) FILTER (new) AS keys_inserted, count(*) FILTER (NOT new) AS keys_replaced
+FROM marked JOIN (SELECT epoch, count(*) AS n FROM rows GROUP BY epoch) r USING (epoch) GROUP BY epoch, r.n
+"""

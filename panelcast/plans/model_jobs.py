@@ -16,7 +16,7 @@ from panelcast.models.boosting import HorizonFit, assemble, ensemble, fit_horizo
 from panelcast.operators.clean import repeated_sales_keys
 from panelcast.operators.metrics import error_by_horizon, forecast_errors
 from panelcast.operators.output import to_units
-from panelcast.plans.datasets import feature_columns, feature_table, with_weight
+from panelcast.plans.datasets import feature_columns, feature_table, with_weight, without_overlap
 from panelcast.plans.output_jobs import deliver_forecast
 from panelcast.plans.panel_jobs import active_item_ids
 from panelcast.plans.presets import FULL, HOLDOUT, MEDIUM, STARTER, Preset
@@ -120,6 +120,22 @@ def backtest_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return error_by_horizon(long, ["role"]).select("role", "h", "n_rows", "rmse")
 
 
+def overlap_gap_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 13-feature backtest with and without a gap before the evaluation days.
+
+    With the gap, training rows go whose label days a later role is judged by. The feature
+    table is built once for both.
+    """
+    table, reports = prepared_table(spark, tables_dir, HOLDOUT), []
+    for gap in (False, True):
+        rows = without_overlap(table, HOLDOUT) if gap else table
+        long = predict_long(rows, fit_horizons(rows, HOLDOUT.boosting), ["validation", "holdout"])
+        count = rows.where("role = 'train'").count()
+        reports.append(error_by_horizon(long, ["role"]).select(
+            F.lit(gap).alias("gap"), "role", "h", F.lit(count).cast("long").alias("n_train"), "rmse"))
+    return reports[0].unionByName(reports[1])
+
+
 def medium_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE of the 166-feature preset per horizon and pooled."""
     table = prepared_table(spark, tables_dir, MEDIUM)

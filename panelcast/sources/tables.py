@@ -72,7 +72,7 @@ FORECAST = T.StructType([
     T.StructField("unit_sales", T.DoubleType()),
 ])
 
-SALES_FILES = T.StructType([
+FILE_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_nbr", T.LongType()),
     T.StructField("line_nbr", T.LongType()),
@@ -88,7 +88,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "oil_prices": OIL,
     "holidays": HOLIDAYS,
     "wifi_scans": WIFI_SCANS,
-    "sales_files": SALES_FILES,
+    "sales_files": FILE_LINES,
+    "forecast_files": FILE_LINES,
 }
 
 

@@ -13,6 +13,10 @@ A restart replays the unfinished epoch: if its staging folder is complete it
 is re-applied as is, so a crash between the two steps loses nothing. The
 streaming checkpoint records which epochs are done; a run removes what it
 staged for an epoch once the next epoch starts.
+
+With a ledger, each epoch also records what it changed: rows delivered, keys inserted
+and keys replaced. The entry is written before the epoch is staged, while the target is
+still as its predecessor left it, so a replay neither loses nor repeats one.
 """
 
 from __future__ import annotations
@@ -59,7 +63,32 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
     return rows.select(*COLUMNS)
 
 
-def merge_batch(batch: DataFrame, epoch_id: int, target: str, staging: str) -> str | None:
+LEDGER_SCHEMA = ("first_id long, run int, rows_delivered long, keys_inserted long, "
+                 "keys_replaced long, epoch_id long")
+
+
+def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    """What each epoch changed, one row per epoch that had rows."""
+    return (spark.read.schema(LEDGER_SCHEMA).parquet(ledger) if exists(spark, ledger)
+            else spark.createDataFrame([], LEDGER_SCHEMA))
+
+
+def _record(batch: DataFrame, latest: DataFrame, current: DataFrame | None, path: str, run: int) -> None:
+    """Write the ledger entry of an epoch: its keys are counted against the target's."""
+    keys = ["store_nbr", "item_nbr", "date"]
+    known = latest.select(*keys).withColumn("known", F.lit(0))
+    if current is not None:
+        known = latest.select(*keys).join(current.select(*keys, F.lit(1).alias("known")), keys, "left")
+    counts = known.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("known"), F.lit(0)).alias("replaced"))
+    rows = batch.agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("rows_delivered"))
+    (rows.join(F.broadcast(counts)).select(
+        "first_id", F.lit(run).alias("run"), "rows_delivered",
+        (F.col("n") - F.col("replaced")).alias("keys_inserted"), F.col("replaced").alias("keys_replaced"))
+     .write.mode("overwrite").parquet(path))
+
+
+def merge_batch(batch: DataFrame, epoch_id: int, target: str, staging: str,
+                ledger: str | None = None, run: int = 1) -> str | None:
     """Merge one micro-batch into ``target`` (see the module docstring).
 
     Returns the staging folder if this call wrote it.
@@ -77,10 +106,13 @@ def merge_batch(batch: DataFrame, epoch_id: int, target: str, staging: str) -> s
         if not months:
             latest.unpersist()
             return None
-        merged = latest
+        merged, current = latest, None
         if exists(spark, target):
             current = (_read(spark, target).where(F.col("month").isin(months))
                        .select(*COLUMNS, "month"))
+        if ledger:
+            _record(batch, latest, current, f"{ledger}/epoch_id={epoch_id}", run)
+        if current is not None:
             merged = latest_per_key(current.unionByName(latest), ["store_nbr", "item_nbr", "date"])
         (merged.select(*COLUMNS, _month().alias("month"))
          .write.mode("overwrite").partitionBy("month").parquet(stage))
@@ -93,8 +125,12 @@ def merge_batch(batch: DataFrame, epoch_id: int, target: str, staging: str) -> s
 
 def start_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
                  max_files_per_trigger: int | None = None,
-                 available_now: bool = True) -> StreamingQuery:
-    """Start streaming delivery files matching ``source`` into ``target``."""
+                 available_now: bool = True, ledger: str | None = None,
+                 run: int = 1) -> StreamingQuery:
+    """Start streaming delivery files matching ``source`` into ``target``.
+
+    Entries of the ``ledger`` carry the number of this ``run``.
+    """
     reader = spark.readStream.schema(SALES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -107,7 +143,7 @@ def start_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
         while staged:
             fs, path = _file_system(spark, staged.pop())
             fs.delete(path, True)
-        stage = merge_batch(batch, epoch, target, staging)
+        stage = merge_batch(batch, epoch, target, staging, ledger, run)
         if stage:
             staged.append(stage)
 
@@ -118,8 +154,9 @@ def start_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 
 def run_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, ledger: str | None = None,
+               run: int = 1) -> DataFrame:
     """Process every delivery available now, then return the fact table."""
-    q = start_upsert(spark, source, target, checkpoint, max_files_per_trigger)
+    q = start_upsert(spark, source, target, checkpoint, max_files_per_trigger, ledger=ledger, run=run)
     q.awaitTermination()
     return read_target(spark, target)

@@ -82,3 +82,26 @@ def test_job_without_sales_gives_an_empty_table(spark):
     root = tempfile.mkdtemp(prefix="upsert-empty-")
     spark.createDataFrame([], SALES).write.parquet(f"{root}/sales_history.parquet")
     assert stream_jobs.sales_stream_upsert(spark, root).count() == 0
+
+
+def test_report_of_a_stopped_upsert_equals_the_uninterrupted_one(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="upsert-audit-")
+    rows = [(k, date(2017, 7, 1 + k * k % 28), k % 3, 1, float(k), None) for k in range(10, 90)]
+    sales = spark.createDataFrame(rows + rows[:7], SALES)
+    whole = stream_jobs.audited_upsert(spark, sales, f"{root}/whole")
+    calls = []
+
+    def stop_before_commit(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == 4:
+            raise KeyboardInterrupt
+        return run_upsert(*args, **kwargs)
+
+    monkeypatch.setattr(stream_jobs, "run_upsert", stop_before_commit)
+    with pytest.raises(KeyboardInterrupt):
+        stream_jobs.audited_upsert(spark, sales, f"{root}/parts")
+    parts = stream_jobs.audited_upsert(spark, sales, f"{root}/parts", run=2)
+    assert _rows(parts.drop("run")) == _rows(whole.drop("run"))
+    assert {r["epoch"]: r["run"] for r in parts.collect()} == {k: 1 if k < 3 else 2 for k in range(8)}
+    total = whole.groupBy().sum("rows_delivered", "keys_inserted").first()
+    assert tuple(total) == (87, read_target(spark, f"{root}/whole/table").count())
