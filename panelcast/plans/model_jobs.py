@@ -8,21 +8,28 @@ fitted models to the report functions.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.boosting import HorizonFit, assemble, ensemble, fit_horizons, predict_long
 from panelcast.operators.clean import repeated_sales_keys
+from panelcast.operators.dims import bounded_broadcast
 from panelcast.operators.metrics import error_by_horizon, forecast_errors
 from panelcast.operators.output import to_units
 from panelcast.plans.datasets import feature_columns, feature_table, with_weight, without_overlap
 from panelcast.plans.output_jobs import deliver_forecast
 from panelcast.plans.panel_jobs import active_item_ids
 from panelcast.plans.presets import FULL, HOLDOUT, MEDIUM, STARTER, Preset
+from panelcast.plans.side_jobs import side_features
 from panelcast.session import materialize, work_path
 from panelcast.sources.tables import read_table
 
+SEARCHED_RATES = ((0.02, 4000), (0.05, 1000), (0.1, 500))  # learning rate and most rounds
+
+
 def prepared_table(spark: SparkSession, tables_dir: str, preset: Preset) -> DataFrame:
     """The preset's feature table with weights and binned features."""
     table = with_weight(feature_table(spark, tables_dir, preset),
@@ -136,6 +143,57 @@ def overlap_gap_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports[0].unionByName(reports[1])
 
 
+def parameter_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backtest tree sizes and learning rates in all combinations, chosen by validation error.
+
+    Trees have up to 2^depth leaves: depth 5 stands for 31, depth 7 for 127. Only the chosen
+    setting is then judged on the holdout cutoff, which plays no part in the choice.
+    """
+    table, found = prepared_table(spark, tables_dir, HOLDOUT), []
+    for depth, (rate, rounds) in product((5, 7), SEARCHED_RATES):
+        cfg = replace(HOLDOUT.boosting, max_depth=depth, step_size=rate, max_rounds=rounds)
+        fits = fit_horizons(table, cfg)
+        found.append((_pooled_error(table, fits, "validation"), 2 ** depth - 1, -rate, fits))
+    found.sort(key=lambda r: r[:3])
+    best = _pooled_error(table, found[0][3], "holdout")
+    rows = [(leaves, -rate, error, k + 1, None if k else best)
+            for k, (error, leaves, rate, _) in enumerate(found)]
+    return _rows(spark, rows, "leaves int, learning_rate double, validation_rmse double, rank int, "
+                              "holdout_rmse double")
+
+
+def _pooled_error(table: DataFrame, fits: list[HorizonFit], role: str) -> float:
+    return error_by_horizon(predict_long(table, fits, [role])).where("h IS NULL").first()["rmse"]
+
+
+def side_feature_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout error of the 13-feature models with oil prices, holidays and receipts added.
+
+    All feature sets share one table; a model may only split by the features of its set, and of
+    the holiday flags only by those of its own forecast day.
+    """
+    table = with_weight(feature_table(spark, tables_dir, HOLDOUT), read_table(spark, tables_dir, "products"))
+    side = side_features(spark, tables_dir, list(HOLDOUT.cutoffs), HOLDOUT.boosting.horizons)
+    base = feature_columns(HOLDOUT)
+    names = base + [c for c in side.columns if c not in ("store_nbr", "cutoff")]
+    table = assemble(table.join(bounded_broadcast(side), ["store_nbr", "cutoff"], "left"), names)
+    flags = [[f"{k}_holiday_{h}" for k in ("national", "regional", "local")]
+             for h in range(HOLDOUT.boosting.horizons)]
+    added = {"base": (), "oil": ("oil",), "holidays": ("holidays",), "receipts": ("receipts",),
+             "all": ("oil", "holidays", "receipts")}
+    errors = None
+    for name, extra in added.items():
+        usable = [[names.index(c) for c in base + [x for x in extra if x != "holidays"]
+                   + (own if "holidays" in extra else [])] for own in flags]
+        long = predict_long(table, fit_horizons(table, HOLDOUT.boosting, usable=usable), ["holdout"])
+        found = error_by_horizon(long).select(F.lit(name).alias("feature_set"), "h", "n_rows", "rmse")
+        errors = found if errors is None else errors.unionByName(found)
+    errors = materialize(errors)
+    before = errors.where("feature_set = 'base'").select(F.col("h").alias("_h"), F.col("rmse").alias("_base"))
+    return (errors.join(before, F.col("h").eqNullSafe(F.col("_h")))
+            .select("feature_set", "h", "n_rows", "rmse", (F.col("_base") - F.col("rmse")).alias("gain")))
+
+
 def medium_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE of the 166-feature preset per horizon and pooled."""
     table = prepared_table(spark, tables_dir, MEDIUM)

@@ -81,3 +81,20 @@ def test_starter_forecast_answers_every_request(spark, folder):
     assert rows.count() == requests.count() == rows.join(requests, "id").count()
     low, high = rows.agg(F.min("unit_sales"), F.max("unit_sales")).first()
     assert 0 <= low and 0 < high <= 1000
+
+
+def test_search_ranks_settings_and_judges_only_the_best(spark, folder):
+    rows = sorted(jobs.parameter_search(spark, folder).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == list(range(1, 7))
+    order = [(r["validation_rmse"], r["leaves"], -r["learning_rate"]) for r in rows]
+    assert order == sorted(order) and len({o[1:] for o in order}) == 6
+    assert rows[0]["holdout_rmse"] > 0 and all(r["holdout_rmse"] is None for r in rows[1:])
+
+
+def test_side_features_are_compared_with_the_base(spark, folder):
+    rows = jobs.side_feature_backtest(spark, folder).collect()
+    errors = {(r["feature_set"], r["h"]): r for r in rows}
+    assert len(rows) == len(errors) == 5 * 17
+    for (_, h), r in errors.items():
+        assert abs(r["gain"] - (errors["base", h]["rmse"] - r["rmse"])) < 1e-12
+    assert any(r["gain"] != 0 for r in rows)
