@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 SLOTS = 1 << 18  # hashed n-grams that a text can have
-LETTER = np.array([chr(c).isalpha() for c in range(0x30000)] + [False])
+LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 BATCH = 64
 
 
@@ -32,7 +32,7 @@ def grams(text: str, longest: int) -> np.ndarray:
     has none.
     """
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    letters = LETTER[np.minimum(points, len(LETTER) - 1)]
+    letters = LETTER[points]
     if not letters.any():
         return np.zeros(0, dtype=np.int64)
     points = np.where(letters, points, 32).astype(np.uint64)
@@ -54,7 +54,14 @@ def train(examples: list[tuple[str, str]], landmarks: int = 160, longest: int =
     text's score is then linear in the n-grams it has, so the landmark table and the
     regression weights are multiplied once, here.
     """
-    found = [(slots, lang) for text, lang in examples if len(slots := grams(text, longest))]
+    return train_on_grams([(grams(text, longest), lang) for text, lang in examples],
+                          landmarks, longest, ridge)
+
+
+def train_on_grams(examples: list[tuple[np.ndarray, str]], landmarks: int = 160, longest: int = 4,
+                   ridge: float = 0.01) -> LanguageModel:
+    """As :func:`train`, on texts that are n-gram slots already; those without any are ignored."""
+    found = [(slots, lang) for slots, lang in examples if len(slots)]
     languages = sorted({lang for _, lang in found})
     names = np.array([lang for _, lang in found])
     chosen = np.concatenate([np.flatnonzero(names == x)[:-(-landmarks // len(languages))]
@@ -101,23 +108,32 @@ def predict(texts: list[str | None], model: LanguageModel) -> tuple[list[str], l
 
 
 def fit_languages(docs: DataFrame, usable: Column, text_col: str = "text",
-                  lang_col: str = "lang", examples: int = 300, **options) -> LanguageModel:
-    """Train on up to ``examples`` texts of each language among the ``usable`` rows.
+                  lang_col: str = "lang", examples: int = 300, most: int = 30_000,
+                  longest: int = 4, **options) -> LanguageModel:
+    """Train on up to ``examples`` whole texts of each language among the ``usable`` rows.
 
     The examples are the texts with the lowest hashes, whatever the order and partitions
-    of the input. With a few hundred languages at most, and no example over 20,000
-    characters, this bounds what the driver receives.
+    of the input. Beyond ``most`` texts in all, each language has fewer, one at least. Only
+    their n-grams reach the driver, which are bounded however long a text is.
     """
-    rows = (docs.where(usable & F.col(lang_col).isNotNull() & (F.length(text_col) <= 20_000))
+    rows = (docs.where(usable & F.col(lang_col).isNotNull())
             .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                     (F.xxhash64(text_col) / F.lit(2.0 ** 64) + 0.5).alias("rank")))
-    enough = rows.groupBy("lang").agg((3.0 * examples / F.count(F.lit(1)) + 1e-9).alias("most"))
-    few = rows.join(F.broadcast(enough), "lang").where("rank <= most").drop("most").distinct()
+    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("count"))
+    examples = max(1, min(examples, most // max(1, counts.count())))
+    few = (rows.where("text IS NOT NULL").join(counts, "lang")
+           .where(F.col("rank") <= 3.0 * examples / F.col("count") + 1e-9).drop("count").distinct())
     lowest = (few.withColumn("place", F.row_number().over(
                   Window.partitionBy("lang").orderBy("rank", "text")))
-              .where(F.col("place") <= examples).select("lang", "rank", "text"))
-    found = sorted(lowest.collect())
-    return train([(r.text, r.lang) for r in found], **options)
+              .where(F.col("place") <= examples))
+
+    @F.pandas_udf("binary")
+    def slots(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: grams(t, longest).astype(np.int32).tobytes())
+
+    found = sorted(tuple(r) for r in lowest.select("lang", "place", slots("text")).collect())
+    return train_on_grams([(np.frombuffer(g, np.int32), lang) for lang, _, g in found],
+                          longest=longest, **options)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

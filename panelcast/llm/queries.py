@@ -85,8 +85,10 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     a model would be trained to write.
     """
     record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
-    turns = (canonical_turns(conversations.select("conv_id", "turn", record.alias("record")))
-             .select("conv_id", "turn", F.inline("turns")))
+    # The parser gives up on records of some hundred MB; those are read from their columns.
+    plain = F.array(F.struct(*[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]))
+    turns = (canonical_turns(conversations.select("conv_id", "turn", "role", "text", record.alias("record")))
+             .select("conv_id", "turn", F.inline(F.coalesce("turns", plain))))
     chats = format_chats(turns, "conv_id", ["turn"])
     read = chats.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"),
                         read_turns(F.col("formatted")).alias("turns"),

@@ -23,6 +23,9 @@ ASSIGNED = re.compile(r"""(?:passw|passphrase|pwd|secret|token|key|credential|au
     [ \t]*(?:=>|:=|=|:)[ \t]*(?:(?:bearer|basic|token)[ \t]+)?
     (?:"(?P<double>(?:[^"\\\n]|\\.)+)"|'(?P<single>(?:[^'\\\n]|\\.)+)'
     |["']?(?P<bare>[^\s"']*[^\s"',;)]))""", re.IGNORECASE | re.VERBOSE)
+# The password in an address, and a whole private key.
+ADDRESS = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
+PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]*PRIVATE KEY-----")
 SCHEME = re.compile(r"(?:bearer|basic|token)[ \t]+(?=\S)", re.IGNORECASE)
 WORD = re.compile(r"[^\W\d_]+")
 AROUND = 48  # characters read on either side of a candidate
@@ -56,7 +59,8 @@ def learn_habits(texts: list[str]) -> TextHabits:
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
-    """Start and end of key-like runs and of all assigned credentials, each once."""
+    """Start and end of key-like runs, assigned credentials, passwords in addresses and private
+    keys, each once. What lies inside one of the last two is no candidate of its own."""
     found = {m.span() for m in CANDIDATE.finditer(text)}
     ends = dict(found)
     for m in ASSIGNED.finditer(text):
@@ -65,7 +69,10 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
         start = scheme.end() if scheme else start
         if text[ends.get(start, start):end].strip(".,;:)]}>"):  # more than a sentence's end
             found.add((start, end))
-    return sorted(found)
+    whole = [m.span() for m in PRIVATE_KEY.finditer(text)] + [m.span(1) for m in ADDRESS.finditer(text)]
+    for start, end in whole:
+        found = {s for s in found if s[1] <= start or s[0] >= end}
+    return sorted(found.union(whole))
 
 
 def features(value: str, before: str, after: str, path: str, habits: TextHabits) -> list[float]:
@@ -120,9 +127,12 @@ def _with_features(candidates: DataFrame, habits: TextHabits) -> DataFrame:
 
 
 def train_filter(findings: DataFrame, examples: int = 5_000, trees: int = 60, depth: int = 8,
-                 seed: int = 5) -> tuple[RandomForestClassificationModel, TextHabits]:
+                 seed: int = 5) -> tuple[RandomForestClassificationModel | float, TextHabits]:
     """Fit the forest on findings labelled ``is_secret``.
 
+    If all labels are equal there is nothing to tell apart: the model is then the score of
+    every candidate, 1 or 0 as they are labelled, and 1 without any finding.
+
     Findings have ``path``, ``value``, ``before`` and ``after``; secrets and others weigh the
     same in sum. The words and character transitions of ordinary text are learned from the
     surroundings of up to ``examples`` of them, those whose value hashes lowest. Findings and
@@ -132,24 +142,30 @@ def train_filter(findings: DataFrame, examples: int = 5_000, trees: int = 60, de
     texts = (findings.orderBy(F.xxhash64("value", "before")).limit(examples)
              .select(F.concat_ws(" ", "before", "after").alias("text")).toPandas()["text"])
     habits = learn_habits(texts.tolist())
+    share = findings.agg(F.avg(F.col("is_secret").cast("double"))).first()[0]
+    if share in (None, 0.0, 1.0):
+        return 1.0 if share is None else share, habits
     forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=trees,
                                     maxDepth=depth, seed=seed)
-    share = findings.agg(F.avg(F.col("is_secret").cast("double"))).first()[0] or 0.5
     rows = materialize(_with_features(findings, habits).select(
         "features", F.col("is_secret").cast("double").alias("label"),
-        F.when(F.col("is_secret"), 0.5 / share).otherwise(0.5 / max(1 - share, 1e-9)).alias("weight")))
+        F.when(F.col("is_secret"), 0.5 / share).otherwise(0.5 / (1 - share)).alias("weight")))
     return forest.fit(rows), habits
 
 
-def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, habits: TextHabits,
+def find_secrets(docs: DataFrame, model: RandomForestClassificationModel | float, habits: TextHabits,
                  threshold: float = 0.5, **columns) -> DataFrame:
     """``(id, start, length, digest, score, is_secret)`` for every candidate in ``docs``.
 
     The value itself is not returned, only its SHA-256. Equal values in several places, and
-    repeated rows, are reported each time.
+    repeated rows, are reported each time. An empty table gives no rows.
     """
-    scored = model.transform(_with_features(find_candidates(docs, **columns), habits))
-    score = vector_to_array("probability")[1]
+    scored = find_candidates(docs, **columns)
+    if isinstance(model, float):
+        score = F.lit(model)
+    else:
+        scored = model.transform(_with_features(scored, habits))
+        score = vector_to_array("probability")[1]
     return scored.select("id", "start", F.length("value").alias("length"),
                          F.sha2(F.col("value").cast("binary"), 256).alias("digest"),
                          score.alias("score"), (score >= threshold).alias("is_secret"))
