@@ -21,6 +21,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be found: null texts and texts without a letter."""
     model = fit_languages(docs, F.lit(True))
@@ -36,19 +40,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     order = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)
     first = (keyed.select(KEY, "doc_id").join(groups, KEY).groupBy("component_id")
              .agg(F.min_by(KEY, order).alias(KEY)).select(KEY))
-    return keyed.join(first, KEY).dropDuplicates([KEY]).select(*docs.columns)
+    return keyed.join(first, KEY).dropDuplicates([KEY]).select(*_columns(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     keyed = _keyed(docs)
     leaks = find_leaks(keyed, table(spark, sf_dir, "benchmark"), id_col=KEY)
-    return keyed.join(leaks.select(KEY).distinct(), KEY, "left_anti").select(*docs.columns)
+    return keyed.join(leaks.select(KEY).distinct(), KEY, "left_anti").select(*_columns(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out documents so that small sources gain weight, and shuffle them."""
-    return mix_sources(docs, repetition_rates(docs)).select(*docs.columns)
+    own = docs.withColumnRenamed("copy", "_own_copy")  # the mix numbers its copies there
+    mixed = mix_sources(own, repetition_rates(docs)).drop("copy")
+    return mixed.withColumnRenamed("_own_copy", "copy").select(*_columns(docs))
 
 
 def spread_over_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
