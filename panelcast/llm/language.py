@@ -120,7 +120,10 @@ def fit_languages(docs: DataFrame, usable: Column, text_col: str = "text",
             .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                     (F.xxhash64(text_col) / F.lit(2.0 ** 64) + 0.5).alias("rank")))
     counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("count"))
-    examples = max(1, min(examples, most // max(1, counts.count())))
+    languages = counts.count()
+    examples = max(1, min(examples, most // max(1, languages)))
+    if languages <= most:
+        counts = F.broadcast(counts)  # so that no text moves before it is chosen
     few = (rows.where("text IS NOT NULL").join(counts, "lang")
            .where(F.col("rank") <= 3.0 * examples / F.col("count") + 1e-9).drop("count").distinct())
     lowest = (few.withColumn("place", F.row_number().over(
