@@ -1 +1 @@
-"""Model training on Spark MLlib."""
+"""Gradient-boosted tree models, trained together for all forecast days."""

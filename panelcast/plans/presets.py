@@ -19,7 +19,7 @@ from panelcast.plans.calendar import (FORECAST_CUTOFF, FULL_HISTORY_START, HISTO
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted tree settings (LightGBM names mapped to MLlib)."""
+    """Gradient-boosted tree settings."""
 
     max_depth: int = 5
     min_instances_per_node: int = 200
