@@ -6,78 +6,164 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.blocks import MIX, coded_blocks, corpus_size, key_parts, names_of, pack, read_keys, unpack
-from panelcast.session import work_path
+from panelcast.llm.components import connected_components
+from panelcast.session import materialize, work_path
 
-WINDOW = 18  # words in a row that two documents must share
+PARAGRAPH = 18  # words in a row that two documents must share
 SHINGLE = 5  # words of the runs whose Jaccard similarity tells near copies
+BAND_ROWS = 2  # MinHash values that must agree before paragraphs are compared
+BAND = "part int, block long, keys binary, several binary"
+COLLIDING = "part int, block long, keys binary"
 ASKED = "part int, block long, keys binary, docs binary, starts binary, several binary"
 ANSWER = "part int, block long, keys binary, docs binary, starts binary"
 SPAN = "doc long, start long, length long, kept long, kept_start long"
 
 
-def _windows(row: dict) -> tuple[np.ndarray, ...]:
-    """Hash, document id and first word's number of every window of a block, by id and number."""
+def _paragraphs(row: dict) -> tuple[np.ndarray, ...]:
+    """Word hashes of a block; first place, document id and first word's number of each paragraph."""
     lengths, tokens = unpack(row["lengths"], np.int32), unpack(row["tokens"], np.int32)
     ids = pa.ipc.open_stream(row["ids"]).read_all().column(0).to_numpy()
     begins = np.cumsum(lengths) - lengths
-    fits = np.maximum(lengths - WINDOW, 0)  # the end token belongs to no window
+    fits = np.maximum(lengths - PARAGRAPH, 0)  # the end token belongs to no paragraph
     first = np.arange(fits.sum()) - np.repeat(np.cumsum(fits) - fits, fits)
-    words = unpack(row["words"], np.uint64)[tokens]
-    runs = np.zeros(max(len(words) - WINDOW + 1, 0), dtype=np.uint64)
-    for k in range(WINDOW):
+    return unpack(row["words"], np.uint64)[tokens], np.repeat(begins, fits) + first, np.repeat(ids, fits), first
+
+
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words."""
+    runs = np.zeros(max(len(words) - size + 1, 0), dtype=np.uint64)
+    for k in range(size):
         runs = (runs ^ (runs >> np.uint64(31))) * MIX + words[k:k + len(runs)]
-    # Seven bytes tell windows apart; the eighth would only be shuffled.
-    runs = (runs ^ (runs >> np.uint64(29))) * MIX & ~np.uint64(0xFF)
-    return runs[np.repeat(begins, fits) + first], np.repeat(ids, fits), first
+    # Seven bytes tell runs apart; the eighth would only be shuffled.
+    return (runs ^ (runs >> np.uint64(29))) * MIX & ~np.uint64(0xFF)
+
+
+def paragraph_bands(words: np.ndarray) -> np.ndarray:
+    """The MinHash band of every paragraph, from the hashes of its words.
+
+    Each of ``BAND_ROWS`` rows is the least hash of the paragraph's shingles under an order of its
+    own. Neighbours mostly have the same least shingles, so a text has few different bands.
+    """
+    if len(words) < PARAGRAPH:
+        return np.zeros(0, dtype=np.uint64)
+    hashes, span = _runs(words, SHINGLE), PARAGRAPH - SHINGLE + 1
+    band = np.zeros(len(words) - PARAGRAPH + 1, dtype=np.uint64)
+    for _ in range(BAND_ROWS):
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
+        least, width = hashes, 1
+        while 2 * width <= span:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        least = np.minimum(least[:len(band)], least[span - width:])
+        band = (band ^ (band >> np.uint64(31))) * MIX + least
+    return (band ^ (band >> np.uint64(29))) * MIX & ~np.uint64(0xFF)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different key stands first and last, in the order of the keys."""
+    order = np.argsort(keys, kind="stable")
+    edge = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]) != 0)
+    return order[edge], order[np.r_[edge[1:], len(order)][:len(edge)] - 1]
+
 
+def _rows(schema: str, rows: list[tuple]) -> pa.Table:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    return pa.table([pa.array([r[k] for r in rows], kinds[c.split()[1]])
+                     for k, c in enumerate(schema.split(", "))], names=names_of(schema))
 
-def _ask(parts: int):
-    """Each different window of a block, with its first place and whether more documents have it."""
+
+def _ask_bands(parts: int):
+    """Each different band of a block, and whether more of its documents have it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            runs, docs, starts = _windows(row)
-            order = np.argsort(runs, kind="stable")
-            edge = np.flatnonzero(np.diff(runs[order], prepend=~runs[order[:1]]) != 0)
-            first, last = order[edge], order[np.r_[edge[1:], len(order)][:len(edge)] - 1]
-            keys, docs, starts, several = (runs[first], docs[first], starts[first].astype(np.int32),
-                                           docs[first] != docs[last])
-            for part, at, coded in key_parts(keys, parts):
-                values = [part, row["block"], coded, *(pack(x[at]) for x in (docs, starts, several))]
-                yield pa.record_batch([pa.array([v], kind) for v, kind in zip(
-                    values, [pa.int32(), pa.int64()] + [pa.binary()] * 4)], names=names_of(ASKED))
+            words, at, docs, _ = _paragraphs(row)
+            bands = paragraph_bands(words)[at]
+            new = np.ones(len(at), dtype=bool)
+            new[1:] = (bands[1:] != bands[:-1]) | (docs[1:] != docs[:-1])
+            bands, docs = bands[new], docs[new]
+            first, last = _distinct(bands)
+            several = docs[first] != docs[last]
+            yield from _rows(BAND, [(part, row["block"], coded, pack(several[own])) for part, own, coded
+                                    in key_parts(bands[first], parts)]).to_batches()
 
     return run
 
 
-def _first_places(asked: pa.Table) -> pa.Table:
-    """Tell every block which of its windows other documents have, and the first place of each."""
+def _meet(asked: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of each block; the order of all keys, where new ones begin in it, and each one's number."""
     keys = [read_keys(k.as_py()) for k in asked["keys"]]
-    ends = np.cumsum([len(k) for k in keys])[:-1]
     every = np.concatenate(keys)
-    docs, starts, several = (np.concatenate([unpack(x.as_py(), kind) for x in asked[name]]) for name, kind in
-                             (("docs", np.int64), ("starts", np.int32), ("several", bool)))
     order = np.argsort(every, kind="stable")
     new = np.diff(every[order], prepend=~every[order[:1]]) != 0
-    edge, group = np.flatnonzero(new), np.empty(len(order), dtype=np.int64)
+    group = np.empty(len(order), dtype=np.int64)
     group[order] = np.cumsum(new) - 1
+    return keys, order, np.flatnonzero(new), group
+
+
+def _joined(asked: pa.Table, name: str, kind) -> np.ndarray:
+    return np.concatenate([unpack(x.as_py(), kind) for x in asked[name]])
+
+
+def _colliding(asked: pa.Table) -> pa.Table:
+    """Tell every block which of its bands occur in other documents or other blocks."""
+    keys, order, edge, group = _meet(asked)
+    several = np.logical_or.reduceat(_joined(asked, "several", bool)[order], edge)
+    shared = (several | (np.diff(np.r_[edge, len(order)]) > 1))[group]
+    hits = np.split(shared, np.cumsum([len(k) for k in keys])[:-1])
+    return _rows(COLLIDING, [(asked["part"][0].as_py(), block, pack(np.diff(own[hit], prepend=np.uint64(0))))
+                             for block, own, hit in zip(asked["block"].to_pylist(), keys, hits) if hit.any()])
+
+
+def _told(answers: pa.Table) -> tuple[np.ndarray, list[dict]]:
+    """All keys that a block was told, in order, and the answers that they stand in."""
+    rows = sorted(answers.to_pylist(), key=lambda r: r["part"])
+    return np.concatenate([read_keys(r["keys"]) for r in rows]), rows
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the ordered ``keys``, and where."""
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    at = np.flatnonzero(keys[place] == wanted)
+    return at, place[at]
+
+
+def _ask_paragraphs(parts: int):
+    """Each different paragraph whose band collides, with its first place in the block."""
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        if not answers.num_rows or not block.num_rows:
+            return _rows(ASKED, [])
+        row = block.to_pylist()[0]
+        words, at, docs, starts = _paragraphs(row)
+        hit, _ = _find(_told(answers)[0], paragraph_bands(words)[at])
+        keys, docs, starts = _runs(words, PARAGRAPH)[at[hit]], docs[hit], starts[hit]
+        first, last = _distinct(keys)
+        values = docs[first], starts[first].astype(np.int32), docs[first] != docs[last]
+        return _rows(ASKED, [(part, row["block"], coded, *(pack(x[own]) for x in values))
+                             for part, own, coded in key_parts(keys[first], parts)])
+
+    return run
+
+
+def _first_places(asked: pa.Table) -> pa.Table:
+    """Tell every block which of its paragraphs other documents have, and the first place of each."""
+    keys, order, edge, group = _meet(asked)
+    docs, starts = _joined(asked, "docs", np.int64), _joined(asked, "starts", np.int32)
     kept = np.minimum.reduceat(docs[order], edge)
     in_kept = np.where(docs == kept[group], starts, np.iinfo(np.int32).max)
     start = np.minimum.reduceat(in_kept[order], edge)
-    shared = np.logical_or.reduceat((several | (docs != kept[group]))[order], edge)
-    rows = []
-    for block, own, groups in zip(asked["block"].to_pylist(), keys, np.split(group, ends)):
+    other = _joined(asked, "several", bool) | (docs != kept[group])
+    shared = np.logical_or.reduceat(other[order], edge)
+    rows, part = [], asked["part"][0].as_py()
+    for block, own, groups in zip(asked["block"].to_pylist(), keys,
+                                  np.split(group, np.cumsum([len(k) for k in keys])[:-1])):
         hit = shared[groups]
         if hit.any():
             at = groups[hit]
-            rows.append((block, pack(np.diff(own[hit], prepend=np.uint64(0))), pack(kept[at]), pack(start[at])))
-    part = asked["part"][0].as_py()
-    columns = [[part] * len(rows), *([r[k] for r in rows] for k in range(4))]
-    kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 3
-    return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=names_of(ANSWER))
+            rows.append((part, block, pack(np.diff(own[hit], prepend=np.uint64(0))), pack(kept[at]), pack(start[at])))
+    return _rows(ANSWER, rows)
 
 
 def join_near(spans: list[tuple], similarity: float) -> list[tuple]:
@@ -106,46 +192,65 @@ def join_near(spans: list[tuple], similarity: float) -> list[tuple]:
 
 
 def _spans(similarity: float):
-    """Runs of shared windows that also follow each other in the document that keeps them."""
+    """Runs of shared paragraphs that also follow each other in the document that keeps them."""
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        spans = join_near(_exact_spans(block, answers), similarity)
-        return pa.table([pa.array([s[k] for s in spans], pa.int64()) for k in range(5)],
-                        names=names_of(SPAN))
+        return _rows(SPAN, join_near(_exact_spans(block, answers), similarity))
 
     return run
 
 
 def _exact_spans(block: pa.Table, answers: pa.Table) -> list[tuple]:
-    answers = sorted(answers.to_pylist(), key=lambda r: r["part"])
-    spans = [np.zeros(0, dtype=np.int64)] * 5
-    if answers and block.num_rows:
-        keys = np.concatenate([read_keys(r["keys"]) for r in answers])
-        kept = np.concatenate([unpack(r["docs"], np.int64) for r in answers])
-        kept_start = np.concatenate([unpack(r["starts"], np.int32) for r in answers]).astype(np.int64)
-        runs, docs, starts = _windows(block.to_pylist()[0])
-        place = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
-        at = np.flatnonzero(keys[place] == runs)
-        place = place[at]
-        docs, starts, kept, kept_start = docs[at], starts[at], kept[place], kept_start[place]
-        new = np.ones(len(at), dtype=bool)
-        new[1:] = ((np.diff(at) != 1) | (np.diff(starts) != 1) | (np.diff(docs) != 0)
-                   | (np.diff(kept) != 0) | (np.diff(kept_start) != 1))
-        first = np.flatnonzero(new)
-        length = np.diff(np.r_[first, len(at)]) + WINDOW - 1
-        spans = [docs[first], starts[first], length, kept[first], kept_start[first]]
-    return list(zip(*(x.tolist() for x in spans)))
+    if not answers.num_rows or not block.num_rows:
+        return []
+    keys, rows = _told(answers)
+    words, at, docs, starts = _paragraphs(block.to_pylist()[0])
+    hit, place = _find(keys, _runs(words, PARAGRAPH)[at])
+    kept = np.concatenate([unpack(r["docs"], np.int64) for r in rows])[place]
+    kept_start = np.concatenate([unpack(r["starts"], np.int32) for r in rows]).astype(np.int64)[place]
+    docs, starts = docs[hit], starts[hit]
+    new = np.ones(len(hit), dtype=bool)
+    new[1:] = ((np.diff(hit) != 1) | (np.diff(starts) != 1) | (np.diff(docs) != 0)
+               | (np.diff(kept) != 0) | (np.diff(kept_start) != 1))
+    first = np.flatnonzero(new)
+    length = np.diff(np.r_[first, len(hit)]) + PARAGRAPH - 1
+    return list(zip(*(x.tolist() for x in (docs[first], starts[first], length, kept[first], kept_start[first]))))
+
+
+def _place(doc: str, start: str) -> Column:
+    return F.xxhash64(F.col(doc), F.col(start))
+
+
+def passage_groups(spans: DataFrame) -> DataFrame:
+    """``(node, component)`` of passages that are copies of each other or overlap in a document.
+
+    A passage is linked with the place of its first copy, and every place with the passage that
+    covers it in its document. Equal places are merged before a document's places meet.
+    """
+    copies = spans.select(_place("doc", "start").alias("a"), _place("kept", "kept_start").alias("b"))
+    places = (spans.select("doc", "start", (F.col("start") + F.col("length")).alias("end"))
+              .union(spans.select("kept", "kept_start", F.lit(None).cast("long")))
+              .groupBy("doc", "start").agg(F.max("end").alias("end")))
+    before = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    covered = (places.withColumn("cover", F.last(F.expr("if(end is null, null, start)"), True).over(before))
+               .withColumn("reach", F.max("end").over(before)).where("start < reach")
+               .select(_place("doc", "start").alias("a"), _place("doc", "cover").alias("b")))
+    return connected_components(copies.union(covered))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       similarity: float = 0.8) -> DataFrame:
     """``(doc_id, n_repeated, n_removed, passages)`` for documents that share a passage.
 
-    Passages are all runs of ``WINDOW`` words or more that occur in two documents or more,
-    whatever their line breaks, from the first shared word to the last. Near copies are one
-    passage, changed words included, if the Jaccard similarity of their five-word shingles is
-    ``similarity`` or more: from 49 words on, such copies always share a window. Each has its first
-    word's number and its ``length`` in words, its group, and whether it is to be removed:
-    all of a group but the one in the document with the smallest id. Where parts of a
+    Every ``PARAGRAPH`` words in a row are a paragraph. Those whose MinHash bands collide across
+    documents are compared word for word, and shared ones that follow each other are joined to
+    passages, whatever their line breaks, from the first shared word to the last. Near copies are
+    one passage, changed words included, if the Jaccard similarity of their five-word shingles is
+    ``similarity`` or more. From 49 words on such copies always share a paragraph, and equal
+    paragraphs have equal bands, so one band misses none.
+
+    Each passage has its first word's number and its ``length`` in words, whether it is to be
+    removed, and its group: passages are in one group if a chain of copies and overlaps connects
+    them. What is shared stays in the document with the smallest id that has it. Where parts of a
     passage are kept in different documents, it is told in overlapping pieces.
 
     Null and short texts have no passages. What repeats within one document only is left
@@ -156,13 +261,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.col(id_col).cast("long"), F.col(text_col).cast("binary"), F.lit(False)))
     _, _, parts = corpus_size(blocks)
     blocks = blocks.select("block", "ids", "lengths", "tokens", "words")
-    path = work_path(spark, "shared-windows")
-    (blocks.mapInArrow(_ask(parts), ASKED).groupBy("part").applyInArrow(_first_places, ANSWER)
-     .write.parquet(path))
-    spans = (blocks.groupBy("block").cogroup(spark.read.parquet(path).groupBy("block"))
-             .applyInArrow(_spans(similarity), SPAN))
-    passage = F.struct("start", F.xxhash64("kept", "kept_start").alias("passage"),
+
+    def written(answers: DataFrame, name: str) -> DataFrame:
+        path = work_path(spark, name)
+        answers.write.parquet(path)
+        return spark.read.parquet(path).groupBy("block")
+
+    colliding = written(blocks.mapInArrow(_ask_bands(parts), BAND).groupBy("part")
+                        .applyInArrow(_colliding, COLLIDING), "colliding-bands")
+    shared = written(blocks.groupBy("block").cogroup(colliding).applyInArrow(_ask_paragraphs(parts), ASKED)
+                     .groupBy("part").applyInArrow(_first_places, ANSWER), "shared-paragraphs")
+    spans = materialize(blocks.groupBy("block").cogroup(shared).applyInArrow(_spans(similarity), SPAN))
+    passage = F.struct("start", F.col("component").alias("passage"),
                        (F.col("kept") != F.col("doc")).alias("removed"), "length")
-    return (spans.groupBy("doc").agg(F.array_sort(F.collect_set(passage)).alias("passages"))
+    return (spans.withColumn("node", _place("doc", "start")).join(passage_groups(spans), "node")
+            .groupBy("doc").agg(F.array_sort(F.collect_set(passage)).alias("passages"))
             .select(F.col("doc").alias(id_col), F.size("passages").alias("n_repeated"),
                     F.size(F.filter("passages", lambda p: p["removed"])).alias("n_removed"), "passages"))

@@ -319,6 +319,32 @@ def test_near_copies_are_found_whole(spark):
             for r in found.collect()} == want
 
 
+def test_passages_cover_what_a_search_of_all_pairs_finds(spark):
+    rng = random.Random(20)
+    phrases = [words(rng, rng.randint(3, 40)).split() for _ in range(40)]
+    texts = {k: sum(rng.choices(phrases, k=rng.randint(1, 12)), []) for k in range(80)}
+    size = passages.PARAGRAPH
+    having = {}
+    for k, text in texts.items():
+        for i in range(len(text) - size + 1):
+            having.setdefault(tuple(text[i:i + size]), set()).add(k)
+    want = {k: {i + j for i in range(len(text) - size + 1) if len(having[tuple(text[i:i + size])]) > 1
+                for j in range(size)} for k, text in texts.items()}
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    found = passages.repeated_passages(docs.repartition(5), similarity=2.0).collect()
+    got = {r["doc_id"]: {p["start"] + j for p in r["passages"] for j in range(p["length"])} for r in found}
+    assert got == {k: v for k, v in want.items() if v}
+
+
+def test_passages_that_overlap_in_a_document_are_one_group(spark):
+    text = words(random.Random(21), 100).split()
+    for third, groups in ((text[50:], 2), (text[30:80], 1)):
+        rows = [(1, " ".join(text[:40])), (2, " ".join(text[20:80])), (3, " ".join(third))]
+        found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r["doc_id"] for r in found} == {1, 2, 3}
+        assert len({p["passage"] for r in found for p in r["passages"]}) == groups
+
+
 def test_passages_of_an_id_with_several_texts(spark):
     rng = random.Random(9)
     shared = words(rng, 60).split()
