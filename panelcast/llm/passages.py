@@ -191,10 +191,26 @@ def join_near(spans: list[tuple], similarity: float) -> list[tuple]:
     return out
 
 
+def join_loops(spans: list[tuple]) -> list[tuple]:
+    """Join spans without a break between their paragraphs if one document keeps both.
+
+    A text that repeats itself is kept at its first turn, so each turn begins a new span.
+    """
+    out = []
+    for doc, start, length, kept, kept_start in spans:
+        if out and (out[-1][0], out[-1][3]) == (doc, kept):
+            _, first, before, _, kept_first = out[-1]
+            if start <= first + before - PARAGRAPH + 1:
+                out[-1] = (doc, first, max(before, start + length - first), kept, kept_first)
+                continue
+        out.append((doc, start, length, kept, kept_start))
+    return out
+
+
 def _spans(similarity: float):
     """Runs of shared paragraphs that also follow each other in the document that keeps them."""
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _rows(SPAN, join_near(_exact_spans(block, answers), similarity))
+        return _rows(SPAN, join_loops(join_near(_exact_spans(block, answers), similarity)))
 
     return run
 

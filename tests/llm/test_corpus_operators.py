@@ -345,6 +345,15 @@ def test_passages_that_overlap_in_a_document_are_one_group(spark):
         assert len({p["passage"] for r in found for p in r["passages"]}) == groups
 
 
+def test_text_that_repeats_itself_is_one_passage(spark):
+    line = words(random.Random(22), 7)
+    rows = [(k, f"begin{k} " + f"{line} " * (20 + k) + f"end{k}") for k in range(4)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [(p["start"], p["length"], p["removed"]) for p in r["passages"]] for r in found} == {
+        k: [(1, 7 * (20 + k), k > 0)] for k in range(4)}
+    assert len({p["passage"] for r in found for p in r["passages"]}) == 1
+
+
 def test_passages_of_an_id_with_several_texts(spark):
     rng = random.Random(9)
     shared = words(rng, 60).split()
