@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["sales_history", "forecast_requests", "products", "stores", "store_transactions",
-          "oil_prices", "holidays", "wifi_scans", "forecast_files"]
+          "oil_prices", "holidays", "wifi_scans", "forecast_files", "sales_files"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
