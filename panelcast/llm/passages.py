@@ -273,10 +273,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     alone, so repeated rows of one id do not count. Documents without an id are left out.
     """
     spark = docs.sparkSession
-    blocks = coded_blocks(docs.where(F.col(id_col).isNotNull()).select(
+    coded = coded_blocks(docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long"), F.col(text_col).cast("binary"), F.lit(False)))
-    _, _, parts = corpus_size(blocks)
-    blocks = blocks.select("block", "ids", "lengths", "tokens", "words")
+    _, _, parts = corpus_size(coded)
+    blocks = coded.select("block", "ids", "lengths", "tokens", "words")
 
     def written(answers: DataFrame, name: str) -> DataFrame:
         path = work_path(spark, name)
@@ -288,6 +288,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = written(blocks.groupBy("block").cogroup(colliding).applyInArrow(_ask_paragraphs(parts), ASKED)
                      .groupBy("part").applyInArrow(_first_places, ANSWER), "shared-paragraphs")
     spans = materialize(blocks.groupBy("block").cogroup(shared).applyInArrow(_spans(similarity), SPAN))
+    coded.unpersist()
     passage = F.struct("start", F.col("component").alias("passage"),
                        (F.col("kept") != F.col("doc")).alias("removed"), "length")
     return (spans.withColumn("node", _place("doc", "start")).join(passage_groups(spans), "node")
