@@ -22,6 +22,7 @@ from panelcast.operators.clean import SERIES_KEYS
 from panelcast.operators.windows import Cutoff, anchor_gap
 
 STEPS = 2.0**40  # per unit of log sales: sums of such steps are exact, so silent windows give 0
+BLOCK = 500  # series whose dense days and features are held at once
 Values = list[tuple[str, np.ndarray]]
 
 
@@ -160,7 +161,7 @@ def running_snapshot(panel: DataFrame, cutoffs: list[Cutoff], first: date, last:
              for name, v in features(no_series(first, length))]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, BLOCK) for b in batches for k in range(0, b.num_rows, BLOCK)):
             running = Running(first, *dense(batch.column(2), length))
             for cutoff in cutoffs:
                 found = dict(features(running.move(cutoff.date)))

@@ -5,8 +5,10 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from panelcast.operators import running
 from panelcast.operators import windows as W
 from panelcast.operators.panel import series_panel
+from panelcast.operators.windows import Cutoff
 from panelcast.plans import presets
 from panelcast.plans.calendar import FORECAST_END, HISTORY_END
 from panelcast.plans.datasets import feature_columns, feature_table
@@ -52,3 +54,19 @@ def test_series_at_the_edges_of_the_history(spark):
     requests = [(k, HISTORY_END + timedelta(k), 1, k % 5, k % 2 == 0) for k in range(1, 17)]
     folder = write_tables(spark, {"sales_history": sales, "forecast_requests": requests})
     assert_equal(spark, folder, presets.MEDIUM)
+
+
+def test_few_series_are_dense_at_once(spark, monkeypatch):
+    # Made-up panel of seven series with one day each.
+    monkeypatch.setattr(running, "BLOCK", 3)
+    start = presets.MEDIUM.history_start
+    panel = spark.createDataFrame([(1, k, start, float(k), 0, True) for k in range(7)],
+                                  "store_nbr int, item_nbr long, date date, y double, p int, hist boolean")
+
+    def features(series):
+        return [("held", np.full(len(series.y), len(series.y), np.int32)), *series.trailing_means((1,))]
+
+    rows = running.running_snapshot(panel.coalesce(1), [Cutoff(start + timedelta(1), "")], start,
+                                    start + timedelta(3), features).collect()
+    assert max(r["held"] for r in rows) <= 3
+    assert {r["item_nbr"]: r["mean_1"] for r in rows} == {k: float(k) for k in range(7)}
