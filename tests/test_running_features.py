@@ -72,7 +72,7 @@ def test_few_series_are_dense_at_once(spark, monkeypatch):
     assert {r["item_nbr"]: r["mean_1"] for r in rows} == {k: float(k) for k in range(7)}
 
 
-@pytest.mark.parametrize("preset", [presets.HOLDOUT], ids=lambda p: p.name)
+@pytest.mark.parametrize("preset", [presets.HOLDOUT, presets.MEDIUM], ids=lambda p: p.name)
 def test_feature_table_of_small_blocks(spark, data_root, monkeypatch, preset):
     monkeypatch.setattr(running, "BLOCK", 7)
     assert_equal(spark, f"{data_root}/sf0.001", preset)
