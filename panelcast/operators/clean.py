@@ -17,6 +17,16 @@ from panelcast.session import work_path
 
 SERIES_KEYS = ["store_nbr", "item_nbr"]
 DAY_KEYS = ["store_nbr", "item_nbr", "date"]
+TASK_ROWS = 2_000_000  # deliveries that one task compares by key
+
+
+def by_day_keys(sales: DataFrame) -> DataFrame:
+    """Deliveries of a key in one part. More deliveries make more parts, not larger ones.
+
+    An aggregate over the keys then needs no tables of keys in the tasks that read the files.
+    """
+    usual = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sales.repartition(max(usual, -(-sales.count() // TASK_ROWS)), *DAY_KEYS)
 
 
 def latest_per_key(sales: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -55,7 +65,7 @@ def repeated_sales_keys(sales: DataFrame) -> DataFrame:
     that Spark knows their size, and only their rows are counted in detail.
     """
     path = work_path(sales.sparkSession, "repeated_keys")
-    (sales.groupBy(*DAY_KEYS).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    (by_day_keys(sales.select(*DAY_KEYS, "id")).groupBy(*DAY_KEYS).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
      .where("first_id <> last_id").write.parquet(path))
     repeated = sales.sparkSession.read.parquet(path)
     return (sales.join(repeated, DAY_KEYS).groupBy(*DAY_KEYS)

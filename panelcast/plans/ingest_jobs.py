@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.clean import latest_per_key, repeated_sales_keys
+from panelcast.operators.clean import by_day_keys, latest_per_key, repeated_sales_keys
 from panelcast.operators.encoding import dense_codes
 from panelcast.session import materialize, work_path
 from panelcast.sources.tables import read_table
@@ -38,8 +38,8 @@ def side_table_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_sales(sales: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(compact rows, quarantined rows with a reason) from raw deliveries."""
-    latest = latest_per_key(sales.select("id", "store_nbr", "item_nbr", "date",
-                                         "unit_sales", "onpromotion"))
+    latest = latest_per_key(by_day_keys(sales.select("id", "store_nbr", "item_nbr", "date",
+                                                     "unit_sales", "onpromotion")))
     coded = latest.join(dictionary.withColumnRenamed("code", "item_code"), "item_nbr", "left")
     reason = (F.when(F.col("item_code").isNull(), F.lit("unlisted_item"))
               .when(F.col("unit_sales").isNull(), F.lit("null_unit_sales")))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import inverse_target, log_target
+from panelcast.operators import clean
 from panelcast.operators import groups as G
 from panelcast.operators import windows as W
 from panelcast.operators.encoding import dense_codes
@@ -147,3 +148,13 @@ def test_planned_promotions_never_create_series(spark):
     rows = FJ.future_promo_flags(spark, tables).collect()
     assert [(r.store_nbr, r.item_nbr, r.promo_h0) for r in rows] == [(1, 1, 1)]
     assert FORECAST_END > T
+
+
+def test_more_deliveries_make_more_parts(spark, monkeypatch):
+    # Made-up deliveries: 100 keys, each corrected once.
+    monkeypatch.setattr(clean, "TASK_ROWS", 5)
+    rows = spark.range(200).selectExpr("id", "id % 100 AS item_nbr", "1 AS store_nbr",
+                                       "DATE'2017-08-01' AS date")
+    parts = clean.by_day_keys(rows)
+    assert parts.rdd.getNumPartitions() == 40
+    assert sorted(r["id"] for r in clean.latest_per_key(parts).collect()) == list(range(100, 200))
