@@ -5,8 +5,8 @@ order-free: replaying a delivery, or a whole batch after a restart, changes
 nothing. The target is partitioned by month and rewritten copy-on-write,
 only in the months a batch touches:
 
-1. the batch's latest row per key is merged with the touched months of the
-   target and written, complete, to a staging folder named by the epoch;
+1. the batch is merged with the touched months of the target in one aggregate
+   and written, complete, to a staging folder named by the epoch;
 2. the staged months replace the target's months (dynamic overwrite).
 
 A restart replays the unfinished epoch: if its staging folder is complete it
@@ -15,8 +15,8 @@ streaming checkpoint records which epochs are done; a run removes what it
 staged for an epoch once the next epoch starts.
 
 With a ledger, each epoch also records what it changed: rows delivered, keys inserted
-and keys replaced. The entry is written before the epoch is staged, while the target is
-still as its predecessor left it, so a replay neither loses nor repeats one.
+and keys replaced. Staged rows are marked as delivered by the batch, known to the target or
+both. The entry is counted from these marks, so a replay neither loses nor repeats one.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.operators.clean import latest_per_key
+from panelcast.operators.clean import DAY_KEYS, TASK_ROWS
 from panelcast.sources.tables import SALES
 
 COLUMNS = ["store_nbr", "item_nbr", "date", "id", "unit_sales", "onpromotion"]
@@ -50,8 +50,8 @@ TARGET_SCHEMA = ("store_nbr int, item_nbr bigint, date date, id bigint, unit_sal
                  "onpromotion boolean, month string")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TARGET_SCHEMA).parquet(path)
+def _read(spark: SparkSession, path: str, schema: str = TARGET_SCHEMA) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
@@ -73,17 +73,25 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
             else spark.createDataFrame([], LEDGER_SCHEMA))
 
 
-def _record(batch: DataFrame, latest: DataFrame, current: DataFrame | None, path: str, run: int) -> None:
-    """Write the ledger entry of an epoch: its keys are counted against the target's."""
-    keys = ["store_nbr", "item_nbr", "date"]
-    known = latest.select(*keys).withColumn("known", F.lit(0))
-    if current is not None:
-        known = latest.select(*keys).join(current.select(*keys, F.lit(1).alias("known")), keys, "left")
-    counts = known.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("known"), F.lit(0)).alias("replaced"))
-    rows = batch.agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("rows_delivered"))
-    (rows.join(F.broadcast(counts)).select(
-        "first_id", F.lit(run).alias("run"), "rows_delivered",
-        (F.col("n") - F.col("replaced")).alias("keys_inserted"), F.col("replaced").alias("keys_replaced"))
+def _merged(rows: DataFrame) -> DataFrame:
+    """The latest row per key of a batch and the target, and whether each of them has the key.
+
+    All rows of a key are dealt out once, to parts that grow in number and not in size.
+    """
+    usual, parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // TASK_ROWS)
+    dealt = rows.repartition(parts, *DAY_KEYS) if parts > usual else rows.repartition(*DAY_KEYS)
+    return dealt.groupBy(*DAY_KEYS).agg(
+        F.max("id").alias("id"), *[F.max_by(c, "id").alias(c) for c in ("unit_sales", "onpromotion")],
+        F.max("delivered").alias("delivered"), (~F.min("delivered")).alias("known"))
+
+
+def _record(staged: DataFrame, first_id: int, delivered: int, path: str, run: int) -> None:
+    """Write the ledger entry of an epoch from the marks of its staged rows."""
+    replaced = F.count_if("known")
+    (staged.where("delivered").agg(
+        F.lit(first_id).cast("long").alias("first_id"), F.lit(run).alias("run"),
+        F.lit(delivered).cast("long").alias("rows_delivered"),
+        (F.count(F.lit(1)) - replaced).alias("keys_inserted"), replaced.alias("keys_replaced"))
      .write.mode("overwrite").parquet(path))
 
 
@@ -96,29 +104,25 @@ def merge_batch(batch: DataFrame, epoch_id: int, target: str, staging: str,
     spark = batch.sparkSession
     stage = f"{staging}/epoch={epoch_id}"
     staged_before = exists(spark, f"{stage}/_SUCCESS")
+    # The touched months are few (bounded by the calendar), so they are
+    # brought back as literals for partition pruning of the target.
+    found = batch.groupBy(_month().alias("month")).agg(F.count(F.lit(1)), F.min("id")).collect()
+    if not found:
+        return None
     if not staged_before:
-        latest = latest_per_key(batch.select("id", "store_nbr", "item_nbr", "date",
-                                             "unit_sales", "onpromotion"))
-        latest = latest.withColumn("month", _month()).persist()
-        # The touched months are few (bounded by the calendar), so they are
-        # brought back as literals for partition pruning of the target.
-        months = [r[0] for r in latest.select("month").distinct().collect()]
-        if not months:
-            latest.unpersist()
-            return None
-        merged, current = latest, None
+        rows = batch.select(*COLUMNS, F.lit(True).alias("delivered"))
         if exists(spark, target):
-            current = (_read(spark, target).where(F.col("month").isin(months))
-                       .select(*COLUMNS, "month"))
-        if ledger:
-            _record(batch, latest, current, f"{ledger}/epoch_id={epoch_id}", run)
-        if current is not None:
-            merged = latest_per_key(current.unionByName(latest), ["store_nbr", "item_nbr", "date"])
-        (merged.select(*COLUMNS, _month().alias("month"))
+            current = _read(spark, target).where(F.col("month").isin([r[0] for r in found]))
+            rows = rows.unionByName(current.select(*COLUMNS, F.lit(False).alias("delivered")))
+        # Neighbouring ids in a file take less room.
+        (_merged(rows).withColumn("month", _month()).sortWithinPartitions("month", "id")
          .write.mode("overwrite").partitionBy("month").parquet(stage))
-        latest.unpersist()
-    staged = _read(spark, stage)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    staged = _read(spark, stage, f"{TARGET_SCHEMA}, delivered boolean, known boolean")
+    entry = f"{ledger}/epoch_id={epoch_id}"
+    if ledger and not exists(spark, f"{entry}/_SUCCESS"):
+        _record(staged, min(r[2] for r in found), sum(r[1] for r in found), entry, run)
+    (staged.select(*COLUMNS, "month").sortWithinPartitions("month", "id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(target))
     return None if staged_before else stage
 

@@ -9,6 +9,7 @@ import pytest
 from panelcast.operators.clean import latest_per_key
 from panelcast.plans import stream_jobs
 from panelcast.sources.tables import SALES
+from panelcast.streaming import upsert
 from panelcast.streaming.upsert import merge_batch, read_target, run_upsert
 
 # Made-up deliveries in arrival order: a repeat of id 2, a correction of key (1, 1, 08-01)
@@ -105,3 +106,16 @@ def test_report_of_a_stopped_upsert_equals_the_uninterrupted_one(spark, monkeypa
     assert {r["epoch"]: r["run"] for r in parts.collect()} == {k: 1 if k < 3 else 2 for k in range(8)}
     total = whole.groupBy().sum("rows_delivered", "keys_inserted").first()
     assert tuple(total) == (87, read_target(spark, f"{root}/whole/table").count())
+
+
+def test_a_merge_of_more_rows_has_more_parts(spark, monkeypatch):
+    # Made-up deliveries: a batch of 40 keys, half of which the target has under smaller ids.
+    monkeypatch.setattr(upsert, "TASK_ROWS", 4)
+    old, new = (spark.range(k, k + 40).selectExpr(
+        "1 AS store_nbr", f"id - {k} + {k // 2} AS item_nbr", "DATE'2017-08-01' AS date", "id",
+        "1D AS unit_sales", "true AS onpromotion", f"{k > 0} AS delivered") for k in (0, 40))
+    merged = upsert._merged(old.unionByName(new))
+    assert merged.rdd.getNumPartitions() == 20
+    rows = {r.item_nbr: r for r in merged.collect()}
+    assert len(rows) == 60 and all(rows[k].id == 20 + k for k in range(20, 60))
+    assert {k for k, r in rows.items() if r.known and r.delivered} == set(range(20, 40))
