@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.session import work_path
 from panelcast.sources.tables import read_table
-from panelcast.streaming.upsert import exists, read_ledger, read_target, run_upsert
+from panelcast.streaming.upsert import CODEC, exists, read_ledger, read_target, run_upsert
 
 
 def sales_stream_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -29,7 +29,7 @@ def sales_stream_upsert(spark: SparkSession, tables_dir: str, folder: str | None
         path = f"{root}/deliveries/ids-{first}-{first + width - 1}"
         if not exists(spark, f"{path}/_SUCCESS"):
             # Rows left by a stopped write may come twice, which the upsert allows.
-            sales.where(wanted).write.mode("append").parquet(path)
+            sales.where(wanted).write.mode("append").parquet(path, compression=CODEC)
         run_upsert(spark, f"{root}/deliveries/*", f"{root}/table", f"{root}/checkpoint")
     return read_target(spark, f"{root}/table")
 
@@ -52,7 +52,7 @@ def audited_upsert(spark: SparkSession, sales: DataFrame, folder: str, run: int
         if not delivered[epoch]:
             low, high = (first + -(-span * k // epochs) for k in (epoch, epoch + 1))
             (sales.where((F.col("id") >= low) & (F.col("id") < high))
-             .write.mode("overwrite").parquet(f"{folder}/deliveries/epoch-{epoch}"))
+             .write.mode("overwrite").parquet(f"{folder}/deliveries/epoch-{epoch}", compression=CODEC))
         run_upsert(spark, f"{folder}/deliveries/*", f"{folder}/table", f"{folder}/checkpoint",
                    ledger=f"{folder}/ledger", run=run)
     return _epoch_report(read_ledger(spark, f"{folder}/ledger"), first, span, epochs)

@@ -29,6 +29,7 @@ from panelcast.operators.clean import DAY_KEYS, TASK_ROWS
 from panelcast.sources.tables import SALES
 
 COLUMNS = ["store_nbr", "item_nbr", "date", "id", "unit_sales", "onpromotion"]
+CODEC = "zstd"  # months are written again with each delivery that touches them
 
 
 def _file_system(spark: SparkSession, path: str) -> tuple:
@@ -116,14 +117,14 @@ def merge_batch(batch: DataFrame, epoch_id: int, target: str, staging: str,
             rows = rows.unionByName(current.select(*COLUMNS, F.lit(False).alias("delivered")))
         # Neighbouring ids in a file take less room.
         (_merged(rows).withColumn("month", _month()).sortWithinPartitions("month", "id")
-         .write.mode("overwrite").partitionBy("month").parquet(stage))
+         .write.mode("overwrite").partitionBy("month").parquet(stage, compression=CODEC))
     staged = _read(spark, stage, f"{TARGET_SCHEMA}, delivered boolean, known boolean")
     entry = f"{ledger}/epoch_id={epoch_id}"
     if ledger and not exists(spark, f"{entry}/_SUCCESS"):
         _record(staged, min(r[2] for r in found), sum(r[1] for r in found), entry, run)
     (staged.select(*COLUMNS, "month").sortWithinPartitions("month", "id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(target))
+     .partitionBy("month").parquet(target, compression=CODEC))
     return None if staged_before else stage
 
 

@@ -3,7 +3,9 @@
 import os
 import tempfile
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from panelcast.operators.clean import latest_per_key
@@ -55,6 +57,9 @@ def test_replayed_epoch_changes_nothing(spark):
     before = _rows(read_target(spark, target))
     merge_batch(second, 1, target, staging)
     assert _rows(read_target(spark, target)) == before
+    files = [*Path(target).rglob("*.parquet"), *Path(staging).rglob("*.parquet")]
+    kinds = {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files}
+    assert kinds == {"ZSTD"}
 
 
 def test_stopped_job_goes_on_from_its_folder(spark, monkeypatch):
