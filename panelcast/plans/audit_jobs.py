@@ -76,7 +76,9 @@ def forecast_plausibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     asked = (read_table(spark, tables_dir, "forecast_requests").select("id", "store_nbr", "item_nbr")
              .join(forecast, "id", "left").groupBy("store_nbr", "item_nbr")
              .agg(F.sum(F.coalesce("units", F.lit(0.0))).alias("units"))
-             .join(families, "item_nbr").groupBy(*keys).agg(F.sum("units").alias("forecast_units")))
+             .join(families, "item_nbr").groupBy(*keys)
+             # Forecasts have four decimals, so has their sum, in whatever order it is taken.
+             .agg(F.round(F.sum("units"), 4).alias("forecast_units")))
     sales = in_range(read_table(spark, tables_dir, "sales_history"),
                      FORECAST_CUTOFF - timedelta(HORIZONS), HISTORY_END)
     sold = (latest_per_key(sales.select("id", "store_nbr", "item_nbr", "date", "unit_sales"))

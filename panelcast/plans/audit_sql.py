@@ -25,7 +25,7 @@ latest AS (SELECT store_nbr, item_nbr, arg_max(coalesce(unit_sales, 0), id) AS u
            WHERE date BETWEEN DATE '2017-07-31' AND DATE '2017-08-15' GROUP BY store_nbr, item_nbr, date),
 sold AS (SELECT store_nbr, family, sum(u) AS units FROM latest JOIN items USING (item_nbr)
          WHERE u > 0 GROUP BY ALL),
-asked AS (SELECT store_nbr, family, sum(coalesce(units, 0)) AS forecast_units
+asked AS (SELECT store_nbr, family, round(sum(coalesce(units, 0)), 4) AS forecast_units
           FROM forecast_requests JOIN items USING (item_nbr) LEFT JOIN chosen USING (id) GROUP BY ALL)
 SELECT store_nbr, family, forecast_units, coalesce(units, 0) AS recent_units,
        CASE WHEN units > 0 THEN forecast_units / units END AS ratio
